@@ -94,6 +94,30 @@ class SummaryTable:
         return merge_summary(stored, self.updates(spark)).select(*SUMMARY_COLUMNS)
 
 
+class LatestByKey:
+    """Running values per key, kept as a log of what each micro-batch emitted.
+
+    Reading returns every key's value from its newest batch; a replayed batch rewrites
+    its own folder and changes nothing.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], values: Sequence[str]):
+        self.path = path.rstrip("/")
+        self.keys = tuple(keys)
+        self.values = tuple(values)
+
+    def record(self, batch_df: DataFrame, batch_id: int) -> None:
+        (batch_df.select(F.lit(batch_id).cast("long").alias("batch_id"), *self.keys, *self.values)
+         .write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}"))
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        log = _read_batches(spark, self.path, StructType([StructField("batch_id", LongType(), True)]
+                                                         + list(schema.fields)))
+        newest = F.max_by(F.struct(*self.values), "batch_id").alias("_newest")
+        return (log.groupBy(*self.keys).agg(newest)
+                .select(*self.keys, *[F.col(f"_newest.{v}").alias(v) for v in self.values]))
+
+
 BATCH_LOG_SCHEMA = StructType([
     StructField("stream", StringType(), False),
     StructField("batch_id", LongType(), False),
