@@ -70,10 +70,13 @@ def run_two_sinks(spark: SparkSession, tables: str | None, topic: str, work: str
     finally:
         spark.conf.set(PROGRESS_KEPT, kept)
     summary_query = running[1]
-    marks = [(p.batchId, _watermark_us(p.eventTime["watermark"]), p.numInputRows)
-             for p in summary_query.recentProgress if p.eventTime.get("watermark")]
+    reported = {p.batchId: (_watermark_us(p.eventTime["watermark"]), p.numInputRows)
+                for p in summary_query.recentProgress if p.eventTime.get("watermark")}
+    # Spark evicts state with the batch's own watermark but drops late rows with the
+    # watermark of the batch before, so batch n's cutoff is what batch n - 1 reported.
+    marks = [(b, wm, reported.get(b - 1, (0, 0))[0], rows) for b, (wm, rows) in sorted(reported.items())]
     schema = StructType([StructField("batch_id", LongType()), StructField("watermark_us", LongType()),
-                         StructField("input_rows", LongType())])
+                         StructField("late_cutoff_us", LongType()), StructField("input_rows", LongType())])
     run.watermarks = spark.createDataFrame(marks, schema)
     return run
 
@@ -137,9 +140,9 @@ def batch_row_counts(spark: SparkSession, topic: str, work: str, **source: str)
 def late_rows_dropped(spark: SparkSession, topic: str, work: str, **source: str) -> DataFrame:
     """Topic posts the summary stream's watermark left out of its counts.
 
-    A row of micro-batch n is dropped when its window ends at or before the watermark
-    Spark used for batch n.  Both queries take the same files per batch, which the
-    per-batch input counts confirm.
+    A row of micro-batch n is dropped when its window ends at or before the late-row
+    cutoff of batch n, the watermark batch n - 1 ended with.  Both queries take the
+    same files per batch, which the per-batch input counts confirm.
     """
     run = run_two_sinks(spark, None, topic, work, **source)
     events = run.events.batches(spark).withColumnRenamed("batch", "batch_id")
@@ -151,11 +154,11 @@ def late_rows_dropped(spark: SparkSession, topic: str, work: str, **source: str)
         raise RuntimeError("event and summary streams split the topic into different micro-batches")
     window_end = (F.floor(micros(F.col("event_timestamp")) / F.lit(MINUTE_US)) + 1) * F.lit(MINUTE_US)
     return (events.where(F.col("event_timestamp").isNotNull())
-            .join(run.watermarks.select("batch_id", "watermark_us"), "batch_id")
-            .where(window_end <= F.col("watermark_us"))
+            .join(run.watermarks.select("batch_id", "late_cutoff_us"), "batch_id")
+            .where(window_end <= F.col("late_cutoff_us"))
             .select("batch_id", "id", "subreddit", "created_at", "event_timestamp",
                     F.timestamp_micros(window_end).alias("window_end"),
-                    F.timestamp_micros(F.col("watermark_us")).alias("watermark")))
+                    F.timestamp_micros(F.col("late_cutoff_us")).alias("late_cutoff")))
 
 
 def live_community_activity(spark: SparkSession, topic: str, work: str, **source: str) -> DataFrame:
