@@ -14,24 +14,27 @@ HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 
 # Accepted post times: a bare date, or a date and time with optional seconds, fraction
-# and offset (Z or +HH:MM / -HH:MM); no offset means UTC.
-ISO_TIME = (r"^(\d{4}-\d{2}-\d{2})"
-            r"(?:T(\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?$")
+# and offset (Z or +HH:MM / -HH:MM); no offset means UTC.  Each step below rewrites one
+# shortened form towards date, 'T', time with seconds, and explicit zone; the last
+# step empties anything that is still not in that form.
+_COMPLETIONS = (
+    (r"^(\d{4}-\d{2}-\d{2})\z", "$1T00:00:00Z"),
+    (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?\z", "$1:00$2"),
+    (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)\z", "$1Z"),
+    (r"(?s)^(?!\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})\z).*", ""),
+)
 
 
 def _canonical_time(created_at: Column) -> Column:
-    """The accepted forms rewritten as date, 'T', time with seconds and explicit zone."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(created_at, ISO_TIME, i)
-
-    def or_default(value: Column, default: str) -> Column:
-        return F.when(value == "", F.lit(default)).otherwise(value)
-
-    return F.when(
-        created_at.rlike(ISO_TIME),
-        F.concat(part(1), F.lit("T"), or_default(part(2), "00:00"), or_default(part(3), ":00"),
-                 or_default(part(4), "Z")),
-    )
+    """The accepted forms as date, 'T', time with seconds and zone; anything else empty.
+
+    Every step reads the previous one once, so the text is read once however often
+    Spark copies the expression into a pushed-down filter.
+    """
+    text = created_at
+    for pattern, replacement in _COMPLETIONS:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
 
 
 def event_time(created_at: Column, strict: bool = False) -> Column:

@@ -23,10 +23,14 @@ def parse_posts(messages: DataFrame, value: str = "value", keep: Sequence[str] =
 
     No message is dropped; an unreadable payload gives NULL fields.  Asking for fewer
     fields parses only those, which matters for wide texts.
+
+    The parsed struct is spread into columns by ``inline``.  Spark never pushes a filter
+    on generated columns below the generator, so a later filter on a post field (or on
+    anything derived from one) cannot copy the JSON parse into its condition: every
+    payload is parsed exactly once.
     """
-    post = parse_payload(decode_payload(F.col(value)), post_schema(fields)).alias("_post")
-    return (messages.select(*keep, post)
-            .select(*keep, *[F.col(f"_post.{name}").alias(name) for name in fields]))
+    post = parse_payload(decode_payload(F.col(value)), post_schema(fields))
+    return messages.select(*keep, F.inline(F.array(post)))
 
 
 def is_bad(fields: Sequence[str] = POST_FIELDS) -> Column:
