@@ -11,8 +11,15 @@ from postpulse.schema import DERIVED_FIELDS, EVENT_COLUMNS, POST_FIELDS
 
 
 def duplicate_ids(events: DataFrame) -> DataFrame:
-    """Post ids held by two or more rows: ``copies`` rows, ``variants`` distinct rows among them."""
-    rows = events.where(F.col("id").isNotNull()).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    """Post ids held by two or more rows: ``copies`` rows, ``variants`` distinct rows among them.
+
+    Repeated ids are found first from the id column alone; only their rows are then
+    grouped by all twelve columns, so whole rows are shuffled only for the few copies.
+    """
+    with_id = events.where(F.col("id").isNotNull())
+    repeated = with_id.groupBy("id").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") >= 2)
+    rows = (with_id.join(repeated.select("id"), "id", "left_semi")
+            .groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n")))
     return (rows.groupBy("id").agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("variants"))
             .where(F.col("copies") >= 2))
 

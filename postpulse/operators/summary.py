@@ -23,12 +23,14 @@ def resolve_updates(updates: DataFrame) -> DataFrame:
 
     Returns the summary columns plus ``last_batch_id``.  Replayed batches repeat
     identical rows, so a tie on ``batch_id`` is harmless; a newer smaller count wins.
+    Each value is taken with its own ``max_by`` so the aggregation buffers stay fixed
+    width and Spark can hash-aggregate instead of sorting.
     """
-    newest = F.max_by(F.struct("window_end", "event_count"), "batch_id")
     return (updates.groupBy("window_start", "subreddit")
-            .agg(newest.alias("_newest"), F.max("batch_id").alias("last_batch_id"))
-            .select("window_start", F.col("_newest.window_end").alias("window_end"), "subreddit",
-                    F.col("_newest.event_count").alias("event_count"), "last_batch_id"))
+            .agg(F.max_by("window_end", "batch_id").alias("window_end"),
+                 F.max_by("event_count", "batch_id").alias("event_count"),
+                 F.max("batch_id").alias("last_batch_id"))
+            .select("window_start", "window_end", "subreddit", "event_count", "last_batch_id"))
 
 
 def merge_summary(stored: DataFrame, updates: DataFrame) -> DataFrame:

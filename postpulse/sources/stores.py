@@ -113,9 +113,7 @@ class LatestByKey:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         log = _read_batches(spark, self.path, StructType([StructField("batch_id", LongType(), True)]
                                                          + list(schema.fields)))
-        newest = F.max_by(F.struct(*self.values), "batch_id").alias("_newest")
-        return (log.groupBy(*self.keys).agg(newest)
-                .select(*self.keys, *[F.col(f"_newest.{v}").alias(v) for v in self.values]))
+        return log.groupBy(*self.keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in self.values])
 
 
 BATCH_LOG_SCHEMA = StructType([
