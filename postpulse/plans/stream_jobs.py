@@ -188,6 +188,16 @@ def approx_top_communities_stream(spark: SparkSession, topic: str, work: str, k:
     return tracker.report(spark, share=0.0075)
 
 
+def keyword_trend_stream(spark: SparkSession, topic: str, work: str, **source: str) -> DataFrame:
+    """Per-minute post and keyword-mention counts kept live from the topic."""
+    use_utc(spark)
+    path = f"{work}/keyword_trend"
+    query = streams.start_keyword_trend(_topic(spark, topic, **source), path,
+                                        f"{work}/checkpoints/keyword_trend", RUN_TO_END)
+    streams.await_all([query])
+    return streams.keyword_trend(spark, path)
+
+
 def ingest_posts_from_files(spark: SparkSession, landing: str, work: str, **source: str) -> DataFrame:
     """Stream JSON lines from new files in a landing folder into an event table."""
     use_utc(spark)

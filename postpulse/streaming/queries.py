@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from postpulse.functions.times import event_time
 from postpulse.operators.enrich import enrich
@@ -102,6 +102,39 @@ def live_activity(spark: SparkSession, path: str) -> DataFrame:
     return activity_store(path).read(spark, ACTIVITY_SCHEMA)
 
 
+KEYWORD_TREND_VALUES = ("window_end", "posts", "kafka_posts", "spark_posts", "python_posts")
+KEYWORD_TREND_SCHEMA = StructType([StructField("window_start", TimestampType(), True),
+                                   StructField("window_end", TimestampType(), True)]
+                                  + [StructField(c, LongType(), True) for c in KEYWORD_TREND_VALUES[1:]])
+
+
+def keyword_trend_store(path: str) -> LatestByKey:
+    return LatestByKey(path, keys=("window_start",), values=KEYWORD_TREND_VALUES)
+
+
+def start_keyword_trend(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                        watermark: str = "2 minutes", name: str = "keyword_trend") -> StreamingQuery:
+    """Keep per-minute counts of posts and of keyword mentions, live, under a watermark.
+
+    Each batch logs the new totals of the minutes it changed; read them with
+    :func:`keyword_trend`.  Rows of minutes the watermark has closed are dropped, as in
+    the summary stream.
+    """
+    posts = enrich(parse_posts(messages)).where(F.col("event_timestamp").isNotNull())
+    counts = (posts.withWatermark("event_timestamp", watermark)
+              .groupBy(F.window("event_timestamp", "1 minute").alias("window"))
+              .agg(F.count(F.lit(1)).alias("posts"),
+                   *[F.sum(f"mentions_{w}").cast("long").alias(f"{w}_posts") for w in ("kafka", "spark", "python")])
+              .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                      *KEYWORD_TREND_VALUES[1:]))
+    return _start(counts, keyword_trend_store(path).record, checkpoint, trigger, "update", name)
+
+
+def keyword_trend(spark: SparkSession, path: str) -> DataFrame:
+    """Current per-minute post and keyword counts kept by :func:`start_keyword_trend`."""
+    return keyword_trend_store(path).read(spark, KEYWORD_TREND_SCHEMA).select("window_start", *KEYWORD_TREND_VALUES)
+
+
 class HeavyHitters:
     """A Misra-Gries summary of community counts kept per micro-batch.
 
