@@ -39,3 +39,13 @@ def derived_mismatches(events: DataFrame) -> DataFrame:
 def normalized_times(events: DataFrame) -> DataFrame:
     """``id``, ``created_at`` and the event time rewritten as UTC ISO-8601 with microseconds."""
     return events.select("id", "created_at", iso_timestamp(F.col("event_timestamp")).alias("event_time_iso"))
+
+
+def compacted(events: DataFrame, time: str = "event_timestamp") -> DataFrame:
+    """The same rows, laid out for fast scans: evenly sized partitions sorted by event time.
+
+    ``rebalance`` lets adaptive execution cut the rows into partitions of the advisory
+    size, however many small files the input had; sorting each by event time gives
+    every Parquet row group a narrow time range, so time filters skip most of them.
+    """
+    return events.hint("rebalance").sortWithinPartitions(F.col(time).asc_nulls_last())

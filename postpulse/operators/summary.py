@@ -140,3 +140,19 @@ def reconcile(summary: DataFrame, counted: DataFrame) -> DataFrame:
          .otherwise(F.col("e.subreddit")).alias("subreddit"),
         F.col("s.summary_count"), F.col("e.event_count"), difference.alias("difference"))
         .where(F.col("difference") != 0))
+
+
+def freshness(summary: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per community: newest summary window, newest broker time on the topic, and the lag.
+
+    ``arrivals`` holds ``subreddit`` and broker ``timestamp`` per message.  A side
+    without the community shows NULL; ``lag_seconds`` is NULL unless both are known.
+    """
+    stored = summary.groupBy("subreddit").agg(F.max("window_end").alias("last_window_end")).alias("s")
+    seen = arrivals.groupBy("subreddit").agg(F.max("timestamp").alias("last_message_time")).alias("m")
+    joined = stored.join(seen, F.col("s.subreddit").eqNullSafe(F.col("m.subreddit")), "full_outer")
+    lag = (micros(F.col("m.last_message_time")) - micros(F.col("s.last_window_end"))) / F.lit(1_000_000)
+    return joined.select(
+        F.when(F.col("s.last_window_end").isNotNull(), F.col("s.subreddit")).otherwise(F.col("m.subreddit"))
+         .alias("subreddit"),
+        "last_window_end", "last_message_time", lag.alias("lag_seconds"))

@@ -144,3 +144,10 @@ def dashboard_reports(spark: SparkSession, tables: str) -> DataFrame:
     for part in parts[1:]:
         combined = combined.unionByName(part, allowMissingColumns=True)
     return combined
+
+
+def event_table_compaction(spark: SparkSession, tables: str) -> DataFrame:
+    """The event table rewritten into evenly sized files clustered by event time."""
+    target = f"{output_dir(spark, 'events-compacted')}/events"
+    audits.compacted(_events(spark, tables)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import summary
+from postpulse.operators.parse import parse_posts as parse
 from postpulse.operators.windows import window_counts
 from postpulse.plans.common import open_tables, output_dir, write_and_read
 from postpulse.schema import SUMMARY_COLUMNS
@@ -67,3 +68,9 @@ def summary_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     """Keys whose stored summary count differs from a recount of the event table."""
     recount = window_counts(open_tables(spark, tables, "post_events"))
     return summary.reconcile(open_tables(spark, tables, "window_summary"), recount)
+
+
+def summary_freshness(spark: SparkSession, tables: str) -> DataFrame:
+    """Per community, how far the stored summary trails the newest message on the topic."""
+    arrivals = parse(open_tables(spark, tables, "post_messages"), keep=("timestamp",), fields=("subreddit",))
+    return summary.freshness(open_tables(spark, tables, "window_summary"), arrivals)
