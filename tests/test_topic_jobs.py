@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.parse import parse_posts as parse
 from postpulse.plans import event_reports, topic_jobs
-from tests import reference
+from tests import expected as plain
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -24,13 +24,13 @@ def topic(request, spark, data_root):
 
 def test_parse_posts(spark, topic):
     tables, rows = topic
-    expected = [reference.parse(bytes(r.value) if r.value is not None else None) for r in rows]
+    expected = [plain.parse(bytes(r.value) if r.value is not None else None) for r in rows]
     assert_same_rows(spark_rows(topic_jobs.parse_posts(spark, tables)), expected)
 
 
 def test_enrich_posts(spark, topic):
     tables, rows = topic
-    expected = [reference.enrich(reference.parse(None if r.value is None else bytes(r.value))) for r in rows]
+    expected = [plain.enrich(plain.parse(None if r.value is None else bytes(r.value))) for r in rows]
     assert_same_rows(spark_rows(topic_jobs.enrich_posts(spark, tables)), expected)
 
 
@@ -39,8 +39,8 @@ def test_quarantine(spark, topic):
     expected = []
     for r in rows:
         value = None if r.value is None else bytes(r.value)
-        if all(v is None for v in reference.parse(value)):
-            expected.append((r.partition, r.offset, r.t, reference.decode(value)))
+        if all(v is None for v in plain.parse(value)):
+            expected.append((r.partition, r.offset, r.t, plain.decode(value)))
     assert_same_rows(spark_rows(topic_jobs.quarantine_bad_payloads(spark, tables)), expected)
 
 
@@ -57,7 +57,7 @@ def test_partition_stats(spark, topic):
             if r.value is not None:
                 repeated += bytes(r.value) in seen
                 seen.add(bytes(r.value))
-        bad = sum(all(v is None for v in reference.parse(None if r.value is None else bytes(r.value))) for r in items)
+        bad = sum(all(v is None for v in plain.parse(None if r.value is None else bytes(r.value))) for r in items)
         expected.append((name, part, len(items), min(offsets), max(offsets),
                          max(offsets) - min(offsets) + 1 - len(items), min(r.t for r in items),
                          max(r.t for r in items), bad, repeated))
@@ -69,7 +69,7 @@ def test_repeated_messages(spark, topic):
     by_id = collections.defaultdict(list)
     for r in rows:
         value = None if r.value is None else bytes(r.value)
-        ident = reference.parse(value)[0]
+        ident = plain.parse(value)[0]
         if ident is not None:
             by_id[ident].append((value, r.t))
     expected = [(i, len(v), len({p for p, _ in v}), min(t for _, t in v), max(t for _, t in v))
@@ -81,8 +81,8 @@ def test_late_message_audit(spark, topic):
     tables, rows = topic
     timed = []
     for r in rows:
-        fields = reference.parse(None if r.value is None else bytes(r.value))
-        e = reference.event_us(fields[3])
+        fields = plain.parse(None if r.value is None else bytes(r.value))
+        e = plain.event_us(fields[3])
         if e is not None:
             timed.append((r.t, e, r.partition, r.offset, fields[1]))
     timed.sort()
@@ -107,8 +107,8 @@ def test_topic_window_counts(spark, topic):
     tables, rows = topic
     counts = collections.Counter()
     for r in rows:
-        fields = reference.parse(None if r.value is None else bytes(r.value))
-        e = reference.event_us(fields[3])
+        fields = plain.parse(None if r.value is None else bytes(r.value))
+        e = plain.event_us(fields[3])
         if e is not None:
             start = e // 60_000_000 * 60_000_000
             counts[(start, start + 60_000_000, fields[1])] += 1
@@ -120,8 +120,8 @@ def test_approx_distinct_bounds(spark, topic):
     tables, rows = topic
     per_window = collections.defaultdict(list)
     for r in rows:
-        fields = reference.parse(None if r.value is None else bytes(r.value))
-        e = reference.event_us(fields[3])
+        fields = plain.parse(None if r.value is None else bytes(r.value))
+        e = plain.event_us(fields[3])
         if e is not None:
             per_window[e // 60_000_000 * 60_000_000].append(fields[0])
     got = {r[0]: (r[1], r[2]) for r in spark_rows(topic_jobs.approx_distinct_posts_per_window(spark, tables))}
@@ -141,7 +141,7 @@ def test_publish_round_trip(spark, data_root, scratch):
     topic_jobs.publish_to_folder(events, f"{scratch}/out")
     published = spark.read.text(f"{scratch}/out").select(F.col("value").cast("binary").alias("value"))
     back = parse(published)
-    assert_same_rows(spark_rows(back), spark_rows(events.select(*reference.FIELDS)))
+    assert_same_rows(spark_rows(back), spark_rows(events.select(*plain.FIELDS)))
 
 
 def test_quantile_rank_error(spark, data_root):
@@ -171,8 +171,8 @@ def test_activity_after_ingest(spark, data_root):
     stored = collections.Counter(r.subreddit for r in spark.read.parquet(f"{tables}/post_events.parquet")
                                  .where("event_timestamp IS NOT NULL").collect())
     for r in spark.read.parquet(f"{tables}/post_messages.parquet").collect():
-        fields = reference.parse(None if r.value is None else bytes(r.value))
-        if reference.event_us(fields[3]) is not None:
+        fields = plain.parse(None if r.value is None else bytes(r.value))
+        if plain.event_us(fields[3]) is not None:
             stored[fields[1]] += 1
     expected = sorted(stored.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))
     got = [tuple(r) for r in topic_jobs.community_activity_after_ingest(spark, tables).collect()]
