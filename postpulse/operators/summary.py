@@ -73,14 +73,18 @@ def busiest_windows(summary: DataFrame, n: int = 20) -> DataFrame:
 
 
 def peak_minutes(summary: DataFrame) -> DataFrame:
-    """Per named community: busiest minute (earliest on a tie), its count, rows and total."""
-    best = F.max(F.struct(F.col("event_count"), (-micros(F.col("window_start"))).alias("neg_start")))
-    return (summary.where(F.col("subreddit").isNotNull()).groupBy("subreddit")
-            .agg(best.alias("_best"), F.count(F.lit(1)).alias("windows"),
-                 F.sum("event_count").alias("total_count"))
-            .select("subreddit",
-                    F.timestamp_micros(-F.col("_best.neg_start")).alias("peak_window_start"),
-                    F.col("_best.event_count").alias("peak_count"), "windows", "total_count"))
+    """Per named community: busiest minute (earliest on a tie), its count, rows and total.
+
+    First the earliest window per community and count, then per community the entry
+    with the largest count; both steps hash-aggregate on fixed-width values.
+    """
+    per_count = (summary.where(F.col("subreddit").isNotNull()).groupBy("subreddit", "event_count")
+                 .agg(F.min("window_start").alias("_first"), F.count(F.lit(1)).alias("_rows")))
+    return (per_count.groupBy("subreddit")
+            .agg(F.max_by("_first", "event_count").alias("peak_window_start"),
+                 F.max("event_count").alias("peak_count"),
+                 F.sum("_rows").alias("windows"),
+                 F.sum(F.col("event_count") * F.col("_rows")).alias("total_count")))
 
 
 def daily_totals(summary: DataFrame) -> DataFrame:
