@@ -40,6 +40,20 @@ def _counted(write: Callable[[DataFrame, int], None], name: str,
     return run
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_state_partitions: int | None = None
+
+
+def set_state_partitions(partitions: int | None) -> None:
+    """Partitions of the state of queries started from now on with a new checkpoint.
+
+    A stateful query keeps the shuffle partition count of its first run in its
+    checkpoint.  ``None`` uses the session's ``spark.sql.shuffle.partitions``.
+    """
+    global _state_partitions
+    _state_partitions = partitions
+
+
 def _start(frame: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
            trigger: dict | None, output_mode: str, name: str | None) -> StreamingQuery:
     writer = (frame.writeStream.outputMode(output_mode).foreachBatch(sink)
@@ -48,7 +62,17 @@ def _start(frame: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint:
         writer = writer.queryName(name)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    if _state_partitions is None:
+        return writer.start()
+    # A started query runs on a copy of the session's settings taken at start, so the
+    # partition count applies to this query only.
+    spark = frame.sparkSession
+    kept = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(_state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, kept)
 
 
 def start_events(messages: DataFrame, table: EventTable, checkpoint: str, trigger: dict | None = None,
