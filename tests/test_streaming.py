@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import collections
-import datetime as dt
 import random
 
 from pyspark.sql import functions as F
@@ -18,11 +17,6 @@ from tests.streams import post, write_batches
 ONE_FILE = {"maxFilesPerTrigger": "1"}
 
 
-def _minute(time: str) -> int:
-    h, m, _ = time.split(":")
-    return int(h) * 60 + int(m)
-
-
 def _as_rows(df, cols=("window_start", "subreddit", "event_count")):
     out = []
     for r in df.select(F.date_format("window_start", "HH:mm").alias("window_start"), *cols[1:]).collect():
