@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.windows import window_counts
 from postpulse.plans import stream_jobs
+from postpulse.schema import SUMMARY_SCHEMA
 from postpulse.sources.stores import BatchLog, EventTable
 from postpulse.sources.topic import read_messages
 from postpulse.streaming import queries as streams
@@ -132,3 +133,23 @@ def test_landing_files_stream_every_line(spark, scratch):
     got = stream_jobs.ingest_posts_from_files(spark, f"{scratch}/landing", f"{scratch}/work", **ONE_FILE)
     rows = sorted((r.subreddit or "", r.text_size) for r in got.collect())
     assert rows == [("", "long"), ("", "long"), ("a", "short"), ("b", "short")]
+
+
+def test_summary_restart_matches_one_run(spark, scratch):
+    rng = random.Random(5)
+    batches = [[post(f"10:{b * 2 + rng.randrange(3):02d}:{rng.randrange(60):02d}", rng.choice(["a", "b", None]))
+                for _ in range(25)] for b in range(4)]
+    tables = _empty_tables(spark, scratch)
+    write_batches(spark, f"{scratch}/once", batches)
+    once = stream_jobs.summary_stream_upsert(spark, tables, f"{scratch}/once", f"{scratch}/work-once", **ONE_FILE)
+    write_batches(spark, f"{scratch}/twice", batches[:2])
+    stream_jobs.summary_stream_upsert(spark, tables, f"{scratch}/twice", f"{scratch}/work-twice", **ONE_FILE)
+    write_batches(spark, f"{scratch}/twice", batches[2:], start=2)
+    twice = stream_jobs.summary_stream_upsert(spark, tables, f"{scratch}/twice", f"{scratch}/work-twice", **ONE_FILE)
+    assert _as_rows(twice) == _as_rows(once)
+
+
+def _empty_tables(spark, scratch):
+    """A table folder whose stored summary is empty."""
+    spark.createDataFrame([], SUMMARY_SCHEMA).write.mode("overwrite").parquet(f"{scratch}/tables/window_summary.parquet")
+    return f"{scratch}/tables"
