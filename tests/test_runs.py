@@ -46,3 +46,15 @@ def test_await_either_stops_the_other_query(spark, scratch):
     streams.await_either(spark, [finishing, endless])
     assert not finishing.isActive and not endless.isActive
     assert EventTable(f"{scratch}/a").read(spark).count() == 1
+
+
+def test_streaming_publish_round_trip(spark, scratch):
+    batches = [[post("10:00:00", "a", text="first\tline")], [post("10:00:01", None, text="zweite Zeile ü")]]
+    write_batches(spark, f"{scratch}/topic", batches)
+    posts = parse_posts(read_messages(spark, "parquet", path=f"{scratch}/topic", maxFilesPerTrigger="1"))
+    writer = write_messages(posts, "text", path=f"{scratch}/published")
+    query = writer.option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start()
+    query.awaitTermination()
+    back = parse_posts(spark.read.text(f"{scratch}/published").select(F.col("value").cast("binary").alias("value")))
+    sent = parse_posts(spark.read.parquet(f"{scratch}/topic"))
+    assert_same_rows(spark_rows(back), spark_rows(sent))
