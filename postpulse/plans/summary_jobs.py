@@ -8,7 +8,7 @@ from postpulse.operators import summary
 from postpulse.operators.parse import parse_posts as parse
 from postpulse.operators.windows import window_counts
 from postpulse.plans.common import open_tables, output_dir, write_and_read
-from postpulse.schema import SUMMARY_COLUMNS
+from postpulse.sources.stores import DailySummaryTable
 
 
 def resolve_summary_updates(spark: SparkSession, tables: str) -> DataFrame:
@@ -16,21 +16,17 @@ def resolve_summary_updates(spark: SparkSession, tables: str) -> DataFrame:
     return summary.resolve_updates(open_tables(spark, tables, "summary_updates"))
 
 
-def merge_into(spark: SparkSession, stored: DataFrame, updates: DataFrame, target: str) -> DataFrame:
-    """Merge an update log into a summary table and write the result at ``target``.
+def merge_summary_updates(spark: SparkSession, tables: str) -> DataFrame:
+    """The summary table after merging the pending update log, newest batch winning per key.
 
-    The written table keeps ``last_batch_id`` per row, so merging the same or older
-    batches into it again leaves it unchanged.
+    The stored summary is loaded once into a day-partitioned table; the merge then
+    rewrites only the days the log touches and skips keys already holding as new a
+    batch, so running it again changes nothing.
     """
-    return write_and_read(spark, summary.merge_summary(stored, updates), target)
-
-
-def merge_summary_updates(spark: SparkSession, tables: str) -> DataFrame:
-    """The summary table after merging the pending update log, newest batch winning per key."""
-    merged = merge_into(spark, open_tables(spark, tables, "window_summary"),
-                        open_tables(spark, tables, "summary_updates"),
-                        f"{output_dir(spark, 'summary-merge')}/summary")
-    return merged.select(*SUMMARY_COLUMNS)
+    table = DailySummaryTable(f"{output_dir(spark, 'summary-merge')}/summary")
+    table.load(open_tables(spark, tables, "window_summary"))
+    table.merge(open_tables(spark, tables, "summary_updates"))
+    return table.read(spark)
 
 
 def summary_compaction(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from postpulse.functions.times import utc_date
 from postpulse.operators.summary import merge_summary, resolve_updates
+from postpulse.session import new_work_dir
 from postpulse.schema import EVENT_COLUMNS, EVENT_SCHEMA, SUMMARY_COLUMNS, UPDATE_COLUMNS, UPDATE_SCHEMA
 
 
@@ -141,3 +143,44 @@ class BatchLog:
             if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
                 raise
             return spark.createDataFrame([], BATCH_LOG_SCHEMA)
+
+
+class DailySummaryTable:
+    """A summary table kept in place, partitioned by the UTC day of ``window_start``.
+
+    Merging an update log rewrites only the days the log touches: the stored rows of
+    those days are read through partition pruning, merged, staged below the session's
+    checkpoint folder (Spark cannot overwrite a path it is reading), and written back
+    with dynamic partition overwrite.  Rows keep ``last_batch_id``, so repeating a merge
+    after a failure part-way leaves every day as one complete merge would.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    @staticmethod
+    def _with_day(df: DataFrame) -> DataFrame:
+        return df.withColumn("day", utc_date(F.col("window_start")))
+
+    def _write(self, df: DataFrame, mode: str) -> None:
+        (self._with_day(df).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(self.path))
+
+    def load(self, summary: DataFrame) -> None:
+        """Replace the table with ``summary`` (rows never merged before)."""
+        stored = summary.select(*SUMMARY_COLUMNS).withColumn("last_batch_id", F.lit(None).cast("long"))
+        self._write(stored, "overwrite")
+
+    def merge(self, updates: DataFrame) -> None:
+        """Merge an update log into the days it touches; other days are not read or written."""
+        spark = updates.sparkSession
+        days = [r.day for r in self._with_day(updates).select("day").distinct().collect()]
+        if not days:
+            return
+        stored = spark.read.parquet(self.path).where(F.col("day").isin(days)).drop("day")
+        staged = new_work_dir(spark, "summary-days")
+        merge_summary(stored, updates).write.mode("overwrite").parquet(staged)
+        self._write(spark.read.parquet(staged), "overwrite")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path).select(*SUMMARY_COLUMNS)
