@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.operators import summary
 from postpulse.operators.parse import parse_posts as parse
 from postpulse.operators.windows import window_counts
-from postpulse.plans.common import open_tables, output_dir, write_and_read
+from postpulse.plans.common import open_tables, output_dir
 from postpulse.sources.stores import DailySummaryTable
 
 
@@ -30,9 +30,10 @@ def merge_summary_updates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def summary_compaction(spark: SparkSession, tables: str) -> DataFrame:
-    """The summary collapsed to one row per key, written as the new summary table."""
-    compacted = summary.compact_summary(open_tables(spark, tables, "window_summary"))
-    return write_and_read(spark, compacted, f"{output_dir(spark, 'summary-compact')}/summary")
+    """The summary collapsed to one row per key, written as the new day-partitioned summary table."""
+    table = DailySummaryTable(f"{output_dir(spark, 'summary-compact')}/summary")
+    table.load(summary.compact_summary(open_tables(spark, tables, "window_summary")))
+    return table.read(spark)
 
 
 def busiest_windows(spark: SparkSession, tables: str) -> DataFrame:
