@@ -13,6 +13,7 @@ BASE = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def post(time: str | None, key: str | None, text: str = "hello", ident: str | None = None) -> bytes:
+    """A made-up post message in the producers' JSON shape."""
     created = None if time is None else f"2024-03-01T{time}+00:00"
     return json.dumps({"id": ident, "subreddit": key, "text": text, "created_at": created}).encode()
 

@@ -45,7 +45,8 @@ def test_text_columns(spark):
         assert row.clean_text == clean
 
 
-# Payload and the four fields it must give.
+# Payload and the four fields it must give.  The payloads, broken ones included, are made
+# up for the test.
 PAYLOAD_CASES = [
     (None, (None, None, None, None)),
     (b"", (None, None, None, None)),

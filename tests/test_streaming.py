@@ -117,6 +117,7 @@ def test_heavy_hitters_bounds(spark, scratch):
 
 
 def test_live_activity_counts_everything(spark, scratch):
+    # Made-up posts; b"junk" stands for an unreadable payload.
     batches = [[post("10:00:00", "a"), post("09:00:00", "b"), post(None, "a")], [post("08:00:00", "a")],
                [post("10:00:00", None), b"junk"]]
     write_batches(spark, f"{scratch}/topic", batches)
@@ -126,6 +127,7 @@ def test_live_activity_counts_everything(spark, scratch):
 
 
 def test_landing_files_stream_every_line(spark, scratch):
+    # Made-up lines, including an empty one and one that is not JSON.
     lines = [post("10:00:00", "a").decode(), "", "nope", post("10:00:01", "b").decode()]
     for i, chunk in enumerate([lines[:2], lines[2:]]):
         spark.createDataFrame([(v,) for v in chunk], "value string").coalesce(1) \
