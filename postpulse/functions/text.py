@@ -16,7 +16,7 @@ MEDIUM_MAX = 55
 
 # Everything but lower-case ASCII letters, digits and the six white-space characters
 # space, tab, newline, vertical tab, form feed and carriage return.
-NOT_KEPT = r"[^a-z0-9 \t\n\x0B\f\r]"
+NOT_KEPT = r"[^a-z0-9 \t\n\x0B\f\r]+"
 
 
 def text_length(text: Column) -> Column:
