@@ -132,8 +132,11 @@ class BatchLog:
         self.path = path.rstrip("/")
 
     def record(self, spark: SparkSession, stream: str, batch_id: int, rows: int) -> None:
-        (spark.createDataFrame([(stream, int(batch_id), int(rows))], BATCH_LOG_SCHEMA)
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{stream}/batch={batch_id}"))
+        # One row built from literals in the JVM: no Python rows to serialise per batch.
+        record = spark.range(1, numPartitions=1).select(
+            F.lit(stream).alias("stream"), F.lit(int(batch_id)).cast("long").alias("batch_id"),
+            F.lit(int(rows)).cast("long").alias("rows"))
+        record.write.mode("overwrite").parquet(f"{self.path}/{stream}/batch={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         try:
