@@ -160,3 +160,28 @@ def freshness(summary: DataFrame, arrivals: DataFrame) -> DataFrame:
         F.when(F.col("s.last_window_end").isNotNull(), F.col("s.subreddit")).otherwise(F.col("m.subreddit"))
          .alias("subreddit"),
         "last_window_end", "last_message_time", lag.alias("lag_seconds"))
+
+
+def gaps(summary: DataFrame, counted: DataFrame) -> DataFrame:
+    """Runs of consecutive minutes in which a community has posts but no summary row.
+
+    ``counted`` holds one row per minute window and community with ``event_count``.
+    The minutes missing from ``summary`` are numbered per community in time order;
+    consecutive minutes share the same minute-minus-rank, which makes one run.  Each
+    window partition holds one community's missing minutes, so it is bounded by the
+    minutes of the time span however many posts they had.  Returns ``subreddit``,
+    ``gap_start``, ``gap_end`` (end of the last missing minute), ``missing_minutes``
+    and ``posts``.
+    """
+    missing = (counted.join(summary, _same_key(counted, summary), "left_anti")
+               .select("subreddit", F.floor(micros(F.col("window_start")) / F.lit(MINUTE_US)).alias("_minute"),
+                       "event_count"))
+    in_time = Window.partitionBy("subreddit").orderBy("_minute")
+    runs = missing.withColumn("_run", F.col("_minute") - F.row_number().over(in_time))
+    return (runs.groupBy("subreddit", "_run")
+            .agg(F.min("_minute").alias("_first"), F.max("_minute").alias("_last"),
+                 F.count(F.lit(1)).alias("missing_minutes"), F.sum("event_count").alias("posts"))
+            .select("subreddit",
+                    F.timestamp_micros(F.col("_first") * F.lit(MINUTE_US)).alias("gap_start"),
+                    F.timestamp_micros((F.col("_last") + 1) * F.lit(MINUTE_US)).alias("gap_end"),
+                    "missing_minutes", F.col("posts").cast("long").alias("posts")))

@@ -67,6 +67,15 @@ def summary_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     return summary.reconcile(open_tables(spark, tables, "window_summary"), recount)
 
 
+def window_gap_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Stretches of minutes the summary lacks although the event table has posts in them.
+
+    A stalled or failed summary stream shows up as one run per community and outage.
+    """
+    recount = window_counts(open_tables(spark, tables, "post_events"))
+    return summary.gaps(open_tables(spark, tables, "window_summary"), recount)
+
+
 def summary_freshness(spark: SparkSession, tables: str) -> DataFrame:
     """Per community, how far the stored summary trails the newest message on the topic."""
     arrivals = parse(open_tables(spark, tables, "post_messages"), keep=("timestamp",), fields=("subreddit",))
