@@ -16,6 +16,7 @@ BATCH_JOBS = [
     event_reports.community_activity, event_reports.window_counts_batch, event_reports.daily_post_metrics,
     event_reports.recent_posts_per_community, event_reports.derived_column_audit,
     event_reports.approx_text_length_quantiles, summary_jobs.summary_reconcile, summary_jobs.count_regressions,
+    summary_jobs.window_gap_report,
     topic_jobs.enrich_posts, topic_jobs.late_message_audit, topic_jobs.topic_partition_stats,
     topic_jobs.repeated_messages, topic_jobs.approx_distinct_posts_per_window,
 ]
@@ -51,3 +52,10 @@ def test_payload_parsed_once_and_only_value_read(spark, data_root):
 
 def test_distinct_counts_do_not_expand(spark, data_root):
     assert "Expand" not in plan(event_reports.daily_post_metrics(spark, f"{data_root}/sf0.001"))
+
+
+def test_gap_report_reads_two_columns_of_each_table(spark, data_root):
+    text = plan(summary_jobs.window_gap_report(spark, f"{data_root}/sf0.001"))
+    assert "ReadSchema: struct<subreddit:string,event_timestamp:timestamp>" in text
+    assert "ReadSchema: struct<window_start:timestamp,subreddit:string>" in text
+    assert "PushedFilters: [IsNotNull(event_timestamp)]" in text
