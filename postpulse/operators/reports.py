@@ -8,6 +8,7 @@ limit, which Spark runs as a per-task top-k followed by a small merge.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,6 +69,32 @@ def keyword_mentions(events: DataFrame, key: str = "subreddit",
     )
 
 
+def keyword_co_mentions(events: DataFrame, key: str = "subreddit",
+                        keywords: Sequence[str] = KEYWORDS) -> DataFrame:
+    """Posts per key value that mention any keyword, each pair of keywords, and all of them.
+
+    Read from the stored flags; a NULL flag counts as no mention.  One grouped pass,
+    combined per task before the shuffle, so a community holding most rows stays cheap.
+    """
+    flag = {w: F.coalesce(F.col(f"mentions_{w}"), F.lit(0)) == 1 for w in keywords}
+
+    def posts_with(words: Sequence[str]):
+        cond = flag[words[0]]
+        for w in words[1:]:
+            cond = cond & flag[w]
+        return F.count(F.when(cond, 1))
+
+    any_flag = flag[keywords[0]]
+    for w in keywords[1:]:
+        any_flag = any_flag | flag[w]
+    return valid_events(events).groupBy(key).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count(F.when(any_flag, 1)).alias("any_keyword_posts"),
+        *[posts_with(pair).alias(f"{pair[0]}_{pair[1]}_posts") for pair in combinations(keywords, 2)],
+        posts_with(tuple(keywords)).alias("all_keyword_posts"),
+    )
+
+
 def keyword_trend_hourly(events: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """Posts and flagged posts per keyword for every UTC hour that has posts."""
     return (valid_events(events).groupBy(hour_start(F.col("event_timestamp")).alias("hour_start"))

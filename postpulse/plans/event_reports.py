@@ -55,6 +55,11 @@ def keyword_mentions_by_community(spark: SparkSession, tables: str) -> DataFrame
     return reports.keyword_mentions(_events(spark, tables))
 
 
+def keyword_co_mentions(spark: SparkSession, tables: str) -> DataFrame:
+    """How often the tracked keywords appear together in one post, per community."""
+    return reports.keyword_co_mentions(_events(spark, tables))
+
+
 def keyword_trend_hourly(spark: SparkSession, tables: str) -> DataFrame:
     """Posts mentioning each tracked keyword, per UTC hour."""
     return reports.keyword_trend_hourly(_events(spark, tables))
