@@ -16,7 +16,7 @@ BATCH_JOBS = [
     event_reports.community_activity, event_reports.window_counts_batch, event_reports.daily_post_metrics,
     event_reports.recent_posts_per_community, event_reports.derived_column_audit,
     event_reports.approx_text_length_quantiles, summary_jobs.summary_reconcile, summary_jobs.count_regressions,
-    summary_jobs.window_gap_report,
+    event_reports.keyword_co_mentions, summary_jobs.window_gap_report,
     topic_jobs.enrich_posts, topic_jobs.late_message_audit, topic_jobs.topic_partition_stats,
     topic_jobs.repeated_messages, topic_jobs.approx_distinct_posts_per_window,
 ]
@@ -59,3 +59,10 @@ def test_gap_report_reads_two_columns_of_each_table(spark, data_root):
     assert "ReadSchema: struct<subreddit:string,event_timestamp:timestamp>" in text
     assert "ReadSchema: struct<window_start:timestamp,subreddit:string>" in text
     assert "PushedFilters: [IsNotNull(event_timestamp)]" in text
+
+
+def test_co_mentions_read_flags_and_aggregate_once(spark, data_root):
+    text = plan(event_reports.keyword_co_mentions(spark, f"{data_root}/sf0.001"))
+    assert "ReadSchema: struct<subreddit:string,mentions_kafka:int,mentions_spark:int,mentions_python:int," in text
+    assert "text" not in text.split("ReadSchema:")[1].split(">")[0]
+    assert text.count("HashAggregate") == 2 and text.count("Exchange") == 1
