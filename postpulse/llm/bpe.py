@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -27,8 +27,9 @@ WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE
                      rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Pieces that the word pattern never joins: one optional space and what follows it, or white space.
 PIECE = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-REMEMBERED_PIECES = 1_000_000
-REMEMBERED_PAIRS = 2_000_000
+REMEMBERED_PIECES = 400_000
+REMEMBERED_PAIRS = 300_000
+TEXTS_AT_ONCE = 200
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -107,7 +108,8 @@ class Tokenizer:
             shared = next((k for k, (a, b) in enumerate(zip(before, word)) if a != b), min(len(before), len(word)))
             del last[shared + 1:]
             for end in range(len(last), len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                # Exactly one token fits; it often is the one before with a byte more.
+                for start in (end - 1 - last[end - 1], *range(max(0, end - longest), end)):
                     token = word[start:end]
                     if token in packed and stable(word[start - last[start]:start], token):
                         last.append(end - start)
@@ -119,15 +121,19 @@ class Tokenizer:
             yield word, b"".join(reversed(found))
             before = word
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text, packed; a NULL text has none."""
+        if len(texts) > TEXTS_AT_ONCE:
+            groups = (texts[k:k + TEXTS_AT_ONCE] for k in range(0, len(texts), TEXTS_AT_ONCE))
+            return [ids for group in groups for ids in self.encode(group)]
         parts = [self.added_pattern.split(t) if any(a in t for a in self.added) else [t]
                  for t in ("" if t is None else t for t in texts)]
         if len(self.pieces) > REMEMBERED_PIECES:
             self.pieces.clear()
         cut = [[[part] if part in self.added else PIECE.findall(part) for part in text] for text in parts]
         new = {piece for text in cut for part in text for piece in part} - self.pieces.keys()
-        words = {piece: [w.encode() for w in WORD.findall(piece)] for piece in new if piece not in self.added}
+        words = {piece: [piece.encode()] if piece.removeprefix(" ").isalpha() else [w.encode() for w in WORD.findall(piece)]
+                 for piece in new if piece not in self.added}
         known = dict(self.encode_words({w for ws in words.values() for w in ws}))
         self.pieces.update((piece, b"".join([known[w] for w in ws])) for piece, ws in words.items())
         self.pieces.update((a, i.to_bytes(4, "little")) for a, i in self.added.items())
@@ -162,7 +168,7 @@ class Codec:
         @F.pandas_udf("binary")
         def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
-                yield pd.Series(_tokenizer(definition.value).encode(texts), dtype=object)
+                yield pd.Series(_tokenizer(definition.value).encode(texts.tolist()), dtype=object)
 
         return encoded.asNondeterministic()(text)  # keeps the optimizer from encoding once per use
 

@@ -31,7 +31,7 @@ MIN_SHARE = 0.01          # in this share of them at least
 MIN_RATIO = 6.0           # and so many times as often as in other documents
 QUOTED = 0.3              # weight of a quoted or reported term next to a used one
 CONTEXT = 60              # characters looked at on either side of a term
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 WORD = re.compile(r"\w+")
 OPEN_QUOTE = re.compile(r"(?:^|[\s(])[\"'“„«‘‚][^\"”“»’]*$")
 CLOSE_QUOTE = re.compile(r"^[^\"“„«‘]*?[\"'”“»’](?:[\s.,;:!?)]|$)")
