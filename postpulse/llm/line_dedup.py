@@ -4,9 +4,10 @@ Texts are cut into lines: at line breaks and after sentence ends.  A run hash co
 and those after it up to ``MIN_WORDS`` words.  Such runs hardly ever agree by chance, so
 a shared run marks a copied passage, and every copied passage of that length starts with
 one.  Each document is paired with the earliest document that holds one of its runs,
-never with all other holders.  The pair is aligned by patience diff: runs that occur once
-in both texts anchor the alignment, their longest ordered chain is kept, and matches
-around it are joined to blocks.  Aligned blocks leave the later document.
+never with all other holders.  The runs that a pair shares are aligned by patience diff:
+those that occur once in both texts anchor the alignment, their longest ordered chain is
+kept, and matches around it are joined to blocks.  Aligned blocks leave the later
+document.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from pyspark.sql import functions as F
 from postpulse.llm.storage import stored
 
 MIN_WORDS = 30
-LINE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|$)")
+LINE = r"[^.!?\n]*(?:[.!?\n]+[ \t\r\n]*|$)"
 
 
 def lines_of(text: str) -> list[str]:
     """Lines and sentences of a text with the white space after them; joined they give the text."""
-    return [line for line in LINE.findall(text) if line]
+    return re.findall(LINE, text)
 
 
 def runs_of(text: str | None, min_words: int = MIN_WORDS) -> tuple[list[int], list[int]]:
@@ -91,11 +92,6 @@ def copied_runs(earlier: list[int], later: list[int]) -> set[int]:
     return found
 
 
-def without_lines(text: str, dropped: set[int]) -> str:
-    """``text`` without the lines of those numbers."""
-    return "".join(line for k, line in enumerate(lines_of(text)) if k not in dropped).rstrip() if dropped else text
-
-
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, lines, earlier_ids): the lines each document has in common with earlier ones.
 
@@ -107,21 +103,25 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             found = [runs_of(text, min_words) for text in rows.text]
             yield pd.DataFrame({"doc_id": rows.doc_id, "runs": [r for r, _ in found], "lengths": [n for _, n in found]})
 
-    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+    held = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         runs, "doc_id long, runs array<long>, lengths array<int>").where("size(runs) > 0"), "runs")
-    held = texts.select("doc_id", F.explode("runs").alias("run"))
-    firsts = (held.groupBy("run").agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last_id"))
-              .where("earlier_id < last_id").drop("last_id"))
-    pairs = held.join(firsts, "run").where("earlier_id < doc_id").select("doc_id", "earlier_id").distinct()
-    sides = (pairs.join(texts, "doc_id")
-             .join(texts.select(F.col("doc_id").alias("earlier_id"), F.col("runs").alias("earlier_runs")), "earlier_id"))
+    firsts = (held.select("doc_id", F.explode("runs").alias("run")).groupBy("run")
+              .agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last_id")).where("earlier_id < last_id").drop("last_id"))
+    places = held.select("doc_id", F.posexplode(F.arrays_zip("runs", "lengths")).alias("line", "at")).select(
+        "doc_id", "line", F.col("at.runs").alias("run"), F.col("at.lengths").alias("length"))
+    shared = stored(places.join(firsts, "run"), "shared-runs")
+    inside = (shared.groupBy("earlier_id", "doc_id")
+              .agg(F.sort_array(F.collect_list(F.struct("line", "run", "length"))).alias("found")))
+    later = inside.where("earlier_id < doc_id")
+    earlier = inside.where("earlier_id = doc_id").select("earlier_id", F.col("found.run").alias("earlier_runs"))
 
     @F.pandas_udf("array<int>")
-    def common_lines(earlier: pd.Series, later: pd.Series, lengths: pd.Series) -> pd.Series:
-        return pd.Series([sorted({line for k in copied_runs(a.tolist(), b.tolist()) for line in range(k, k + n[k])})
-                          for a, b, n in zip(earlier, later, lengths)], dtype=object)
+    def common_lines(earlier: pd.Series, later: pd.Series, lines: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series([sorted({line for k in copied_runs(a.tolist(), b.tolist()) for line in range(at[k], at[k] + n[k])})
+                          for a, b, at, n in zip(earlier, later, lines, lengths)], dtype=object)
 
-    found = sides.select("doc_id", "earlier_id", common_lines("earlier_runs", "runs", "lengths").alias("lines"))
+    found = later.join(earlier, "earlier_id").select("doc_id", "earlier_id", common_lines(
+        "earlier_runs", "found.run", "found.line", "found.length").alias("lines"))
     return found.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"),
                                        F.sort_array(F.collect_set("earlier_id")).alias("earlier_ids"))
 
@@ -134,15 +134,13 @@ def deduplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     first holder of a passage keeps it.  ``removed_lines`` is 0 and ``earlier_ids`` empty for
     unchanged documents.  NULL texts stay NULL.
     """
-    @F.pandas_udf("string")
-    def cleaned(text: pd.Series, lines: pd.Series) -> pd.Series:
-        return pd.Series([without_lines(t, set(n.tolist())) for t, n in zip(text, lines)], dtype=object)
-
     found = repeated_passages(docs, min_words).select(
         F.col("doc_id").alias("_later"), F.struct("lines", "earlier_ids").alias("_copied"))
     docs = docs.drop("removed_lines", "earlier_ids")
     joined = docs.join(found, docs.doc_id == found._later, "left").drop("_later")
-    changed = joined.where("_copied IS NOT NULL").withColumn("text", cleaned("text", "_copied.lines"))
-    return changed.unionByName(joined.where("_copied IS NULL")).select(
+    lines = F.regexp_extract_all("text", F.lit(LINE), 0)
+    kept = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("_copied.lines", k)), "")
+    text = F.when(F.col("_copied").isNull(), F.col("text")).otherwise(F.rtrim(kept))
+    return joined.withColumn("text", text).select(
         *docs.columns, F.coalesce(F.size("_copied.lines"), F.lit(0)).alias("removed_lines"),
         F.coalesce("_copied.earlier_ids", F.array().cast("array<bigint>")).alias("earlier_ids"))
