@@ -67,10 +67,11 @@ def steps(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, step): 0 for calls that need no other, else one more than the last they need.
 
     Calls in a circle, and those that wait for one, have no step.  References to calls
-    that the conversation lacks are ignored.  Each round settles one step of all
+    that the conversation lacks are ignored, and calls without identifier left out.  Each round settles one step of all
     conversations together.
     """
     key = ["conv_id", "call_id"]
+    calls = calls.dropna(subset=key)
     needs = calls.select(*key, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(NEEDS.pattern), 1))).alias("needed"))
     needs = stored(needs.join(calls.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_semi"), "needs")
     ready = stored(calls.select(*key).join(needs, key, "left_anti").withColumn("step", F.lit(0)), "steps")
@@ -120,7 +121,7 @@ def format_conversations(messages: DataFrame, calls: DataFrame, results: DataFra
         none = lambda v: None if pd.isna(v) else v
         return pd.Series([canonical(entry(k, none(w), none(c), none(t))) for k, w, c, t in zip(kind, who, call_id, text)], dtype=object)
 
-    order = calls.join(steps(calls), key, "left")
+    order = calls.join(steps(calls), key, "left").withColumn("step", F.when(F.col("call_id").isNull(), 0).otherwise(F.col("step")))
     answered = results.select(*key).distinct().withColumn("answered", F.lit(True))
     made = (order.join(answered, key, "left").withColumn("checked", check.asNondeterministic()("name", "arguments"))
             .select("conv_id", "turn", "step", F.lit("call").alias("kind"), "call_id", F.col("name").alias("who"),
