@@ -27,9 +27,9 @@ WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE
                      rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Pieces that the word pattern never joins: one optional space and what follows it, or white space.
 PIECE = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-REMEMBERED_PIECES = 400_000
-REMEMBERED_PAIRS = 300_000
-TEXTS_AT_ONCE = 200
+REMEMBERED_PIECES = 200_000
+REMEMBERED_PAIRS = 200_000
+TEXTS_AT_ONCE = 400
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -182,3 +182,16 @@ class Codec:
                 yield pd.Series([_tokenizer(definition.value).decode(p) for p in packed], dtype=object)
 
         return decoded(token_ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the packed ``ids`` of a text and the ``text`` they decode to, made in one Python worker."""
+        definition = self.definition
+
+        @F.pandas_udf("ids binary, text string")
+        def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for texts in batches:
+                tokenizer = _tokenizer(definition.value)
+                ids = tokenizer.encode(texts.tolist())
+                yield pd.DataFrame({"ids": ids, "text": [tokenizer.decode(i) for i in ids]}, dtype=object)
+
+        return both.asNondeterministic()(text)
