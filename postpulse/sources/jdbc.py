@@ -61,24 +61,27 @@ class JdbcTarget:
         conn.createStatement().execute(
             f"CREATE TABLE {self.ledger} (stream VARCHAR(200) NOT NULL, batch_id BIGINT NOT NULL)")
 
-    def _applied(self, conn, stream: str, batch_id: int) -> bool:
-        stmt = conn.prepareStatement(f"SELECT 1 FROM {self.ledger} WHERE stream = ? AND batch_id = ?")
+    def _applied(self, conn, stream: str, batch_id: int, or_later: bool) -> bool:
+        found = ">=" if or_later else "="
+        stmt = conn.prepareStatement(f"SELECT 1 FROM {self.ledger} WHERE stream = ? AND batch_id {found} ?")
         stmt.setString(1, stream)
         stmt.setLong(2, batch_id)
         return stmt.executeQuery().next()
 
     def apply(self, spark: SparkSession, staged: DataFrame, stream: str, batch_id: int,
-              statements: Sequence[str]) -> bool:
+              statements: Sequence[str], or_later: bool = False) -> bool:
         """Stage ``staged``, then run ``statements`` and record the batch in one transaction.
 
         ``{stage}`` in a statement names the staging table.  Returns False when the
-        batch had already been applied.
+        batch, or with ``or_later`` a newer one, had already been applied; ``staged`` is then
+        still run once, so that whoever observes its row count gets an answer.
         """
         stage = f"{self.table}_stage"
         conn = self._connection(spark)
         try:
             self._ensure_ledger(conn)
-            if self._applied(conn, stream, batch_id):
+            if self._applied(conn, stream, batch_id, or_later):
+                staged.write.format("noop").mode("overwrite").save()
                 return False
             self._write(staged, stage, "overwrite")
             conn.setAutoCommit(False)
@@ -91,7 +94,8 @@ class JdbcTarget:
             conn.commit()
             return True
         except Exception:
-            conn.rollback()
+            if not conn.getAutoCommit():
+                conn.rollback()
             raise
         finally:
             conn.close()
@@ -103,7 +107,7 @@ class JdbcEventTable(JdbcTarget):
     def append(self, batch_df: DataFrame, batch_id: int, stream: str = "events") -> None:
         spark = batch_df.sparkSession
         rows = batch_df.select(*EVENT_COLUMNS)
-        self._write(rows.limit(0), self.table, "append")
+        self._write(spark.createDataFrame([], rows.schema), self.table, "append")
         columns = ", ".join(EVENT_COLUMNS)
         self.apply(spark, rows, stream, batch_id,
                    [f"INSERT INTO {{target}} ({columns}) SELECT {columns} FROM {{stage}}"])
@@ -125,6 +129,8 @@ class JdbcSummaryTable(JdbcTarget):
         self.apply(batch_df.sparkSession, batch_df.select(*SUMMARY_COLUMNS), stream, batch_id,
                    self.REPLACE)
 
+    record = upsert  # the name under which the summary stream writes
+
     def merge_log(self, updates: DataFrame, stream: str = "summary_log") -> None:
         """Apply a pending update log: newest total per key, as one atomic step.
 
@@ -135,4 +141,4 @@ class JdbcSummaryTable(JdbcTarget):
         if last is None:
             return
         newest = resolve_updates(updates).select(*SUMMARY_COLUMNS)
-        self.apply(updates.sparkSession, newest, stream, int(last), self.REPLACE)
+        self.apply(updates.sparkSession, newest, stream, int(last), self.REPLACE, or_later=True)

@@ -165,14 +165,15 @@ class DailySummaryTable:
     def _with_day(df: DataFrame) -> DataFrame:
         return df.withColumn("day", utc_date(F.col("window_start")))
 
-    def _write(self, df: DataFrame, mode: str) -> None:
-        (self._with_day(df).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    def _write(self, df: DataFrame, days: str) -> None:
+        """Overwrite the days of ``df`` (``dynamic``) or the whole table (``static``), a few files per day."""
+        (self._with_day(df).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", days)
          .partitionBy("day").parquet(self.path))
 
     def load(self, summary: DataFrame) -> None:
         """Replace the table with ``summary`` (rows never merged before)."""
         stored = summary.select(*SUMMARY_COLUMNS).withColumn("last_batch_id", F.lit(None).cast("long"))
-        self._write(stored, "overwrite")
+        self._write(stored, "static")
 
     def merge(self, updates: DataFrame) -> None:
         """Merge an update log into the days it touches; other days are not read or written."""
@@ -183,7 +184,7 @@ class DailySummaryTable:
         stored = spark.read.parquet(self.path).where(F.col("day").isin(days)).drop("day")
         staged = new_work_dir(spark, "summary-days")
         merge_summary(stored, updates).write.mode("overwrite").parquet(staged)
-        self._write(spark.read.parquet(staged), "overwrite")
+        self._write(spark.read.parquet(staged), "dynamic")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).select(*SUMMARY_COLUMNS)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +15,7 @@ from postpulse.operators.enrich import enrich
 from postpulse.operators.parse import parse_posts
 from postpulse.operators.sketches import fold_heavy_hitters
 from postpulse.operators.windows import window_counts
+from postpulse.sources.ownership import claim
 from postpulse.sources.stores import BatchLog, EventTable, LatestByKey, SummaryTable
 
 
@@ -40,6 +41,7 @@ def _counted(write: Callable[[DataFrame, int], None], name: str,
     return run
 
 
+POLL_SECONDS = 0.1
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _state_partitions: int | None = None
 
@@ -55,7 +57,9 @@ def set_state_partitions(partitions: int | None) -> None:
 
 
 def _start(frame: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-           trigger: dict | None, output_mode: str, name: str | None) -> StreamingQuery:
+           trigger: dict | None, output_mode: str, name: str | None, *stores: str | None) -> StreamingQuery:
+    for store in filter(None, stores):
+        claim(frame.sparkSession, store, checkpoint)
     writer = (frame.writeStream.outputMode(output_mode).foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
     if name:
@@ -84,7 +88,8 @@ def start_events(messages: DataFrame, table: EventTable, checkpoint: str, trigge
     batch, so a restart resumes where the last run stopped.
     """
     enriched = enrich(parse_posts(messages))
-    return _start(enriched, _counted(table.append, name, log), checkpoint, trigger, "append", name)
+    return _start(enriched, _counted(table.append, name, log), checkpoint, trigger, "append", name,
+                  getattr(table, "path", None), log and f"{log.path}/{name}")
 
 
 def start_summary(messages: DataFrame, table: SummaryTable, checkpoint: str, trigger: dict | None = None,
@@ -97,7 +102,8 @@ def start_summary(messages: DataFrame, table: SummaryTable, checkpoint: str, tri
     the state and drops rows whose window already closed.
     """
     counts = summary_counts(messages, watermark)
-    return _start(counts, _counted(table.record, name, log), checkpoint, trigger, "update", name)
+    return _start(counts, _counted(table.record, name, log), checkpoint, trigger, "update", name,
+                  getattr(table, "path", None), log and f"{log.path}/{name}")
 
 
 ACTIVITY_SCHEMA = StructType([StructField("subreddit", StringType(), True),
@@ -118,7 +124,7 @@ def start_live_activity(messages: DataFrame, path: str, checkpoint: str, trigger
     """
     posts = timed_posts(messages).where(F.col("event_timestamp").isNotNull())
     counts = posts.groupBy("subreddit").agg(F.count(F.lit(1)).alias("event_count"))
-    return _start(counts, activity_store(path).record, checkpoint, trigger, "update", name)
+    return _start(counts, activity_store(path).record, checkpoint, trigger, "update", name, path)
 
 
 def live_activity(spark: SparkSession, path: str) -> DataFrame:
@@ -151,7 +157,7 @@ def start_keyword_trend(messages: DataFrame, path: str, checkpoint: str, trigger
                    *[F.sum(f"mentions_{w}").cast("long").alias(f"{w}_posts") for w in ("kafka", "spark", "python")])
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       *KEYWORD_TREND_VALUES[1:]))
-    return _start(counts, keyword_trend_store(path).record, checkpoint, trigger, "update", name)
+    return _start(counts, keyword_trend_store(path).record, checkpoint, trigger, "update", name, path)
 
 
 def keyword_trend(spark: SparkSession, path: str) -> DataFrame:
@@ -175,12 +181,7 @@ class HeavyHitters:
     def _read(self, spark: SparkSession, part: str, batch_id: int, schema: StructType) -> DataFrame:
         if batch_id < 0:
             return spark.createDataFrame([], schema)
-        try:
-            return spark.read.parquet(f"{self.path}/{part}/batch={batch_id}")
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" not in str(error):
-                raise
-            return spark.createDataFrame([], schema)
+        return spark.read.parquet(f"{self.path}/{part}/batch={batch_id}")  # a missing one must not restart the count
 
     def _schemas(self) -> tuple[StructType, StructType]:
         counters = StructType([StructField(self.key, StringType(), True),
@@ -221,7 +222,7 @@ def start_heavy_hitters(messages: DataFrame, tracker: HeavyHitters, checkpoint:
                         trigger: dict | None = None, name: str = "heavy_hitters") -> StreamingQuery:
     """Track the heaviest communities among time-stamped posts with at most ``k`` counters."""
     posts = timed_posts(messages).where(F.col("event_timestamp").isNotNull()).select("subreddit")
-    return _start(posts, tracker.fold, checkpoint, trigger, "append", name)
+    return _start(posts, tracker.fold, checkpoint, trigger, "append", name, tracker.path)
 
 
 def start_two_sinks(messages: DataFrame, events: EventTable, summary: SummaryTable, checkpoint: str,
@@ -236,31 +237,32 @@ def start_two_sinks(messages: DataFrame, events: EventTable, summary: SummaryTab
             start_summary(messages, summary, f"{checkpoint}/summary", trigger, watermark, log)]
 
 
-def await_either(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until one query ends, then stop the others; re-raise a failure."""
-    try:
-        spark.streams.awaitAnyTermination()
-    finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()
-        spark.streams.resetTerminated()
+def _stop_and_raise(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        if query.isActive:
+            query.stop()
     for query in queries:
         error = query.exception()
         if error is not None:
             raise error
 
 
+def await_either(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+    """Block until one of ``queries`` ends, then stop the others; re-raise a failure.
+
+    Other queries of the session, running or ended, make no difference.
+    """
+    try:
+        while all(query.isActive for query in queries):
+            time.sleep(POLL_SECONDS)
+    finally:
+        _stop_and_raise(queries)
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query; if one fails, stop the others and raise its error."""
+    """Wait for every query; as soon as one fails, stop the others and raise its error."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        while any(query.isActive for query in queries) and not any(query.exception() for query in queries):
+            time.sleep(POLL_SECONDS)
     finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()
-    for query in queries:
-        error = query.exception()
-        if error is not None:
-            raise error
+        _stop_and_raise(queries)

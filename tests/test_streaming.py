@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import collections
 import random
+import threading
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from postpulse.operators.windows import window_counts
 from postpulse.plans import stream_jobs
 from postpulse.schema import SUMMARY_SCHEMA
-from postpulse.sources.stores import BatchLog, EventTable
+from postpulse.sources.stores import BatchLog, EventTable, SummaryTable
 from postpulse.sources.topic import read_messages
 from postpulse.streaming import queries as streams
 from tests.streams import post, write_batches
@@ -155,3 +158,33 @@ def _empty_tables(spark, scratch):
     """A table folder whose stored summary is empty."""
     spark.createDataFrame([], SUMMARY_SCHEMA).write.mode("overwrite").parquet(f"{scratch}/tables/window_summary.parquet")
     return f"{scratch}/tables"
+
+
+def test_another_checkpoint_cannot_fill_a_store(spark, scratch):
+    """Batches restart at 0 with a new checkpoint, so it must not write into a filled store."""
+    posts = [('{"id": "1", "subreddit": "a", "text": "x", "created_at": "2024-03-01T10:00:00Z"}',)]
+    spark.createDataFrame(posts, "value string").write.text(f"{scratch}/topic")
+    messages = spark.readStream.text(f"{scratch}/topic")
+    start = {
+        "events": lambda c: streams.start_events(messages, EventTable(f"{scratch}/events"), c, {"availableNow": True}),
+        "summary": lambda c: streams.start_summary(messages, SummaryTable(f"{scratch}/summary"), c, {"availableNow": True}),
+        "activity": lambda c: streams.start_live_activity(messages, f"{scratch}/activity", c, {"availableNow": True}),
+        "hitters": lambda c: streams.start_heavy_hitters(messages, streams.HeavyHitters(f"{scratch}/hitters"), c, {"availableNow": True}),
+    }
+    for name, run in start.items():
+        for _ in range(2):
+            streams.await_all([run(f"{scratch}/{name}-checkpoint")])
+        with pytest.raises(ValueError, match="another checkpoint"):
+            run(f"{scratch}/{name}-other")
+    assert EventTable(f"{scratch}/events").read(spark).count() == 1
+
+
+def test_await_either_ignores_earlier_queries(spark, scratch):
+    rate = spark.readStream.format("rate").load()
+    run = lambda name, **trigger: (rate.writeStream.format("noop").option("checkpointLocation", f"{scratch}/{name}").trigger(**trigger).start())
+    streams.await_all([run("done", availableNow=True)])
+    endless = [run("one", processingTime="1 second"), run("two", processingTime="1 second")]
+    threading.Timer(3, endless[0].stop).start()
+    began = time.monotonic()
+    streams.await_either(spark, endless)
+    assert time.monotonic() - began > 2 and not endless[1].isActive
