@@ -14,12 +14,14 @@ HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 
 # Accepted post times: a bare date, or a date and time with optional seconds, fraction
-# and offset (Z or +HH:MM / -HH:MM); no offset means UTC.  Each step below rewrites one
+# of any length and offset (Z, +HH:MM or +HH); no offset means UTC.  Each step below rewrites one
 # shortened form towards date, 'T', time with seconds, and explicit zone; the last
 # step empties anything that is still not in that form.
 _COMPLETIONS = (
     (r"^(\d{4}-\d{2}-\d{2})\z", "$1T00:00:00Z"),
+    (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?[+-]\d{2})\z", "$1:00"),
     (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?\z", "$1:00$2"),
+    (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{9})\d+", "$1"),
     (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)\z", "$1Z"),
     (r"(?s)^(?!\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})\z).*", ""),
 )

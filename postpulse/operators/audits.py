@@ -42,10 +42,10 @@ def normalized_times(events: DataFrame) -> DataFrame:
 
 
 def compacted(events: DataFrame, time: str = "event_timestamp") -> DataFrame:
-    """The same rows, laid out for fast scans: evenly sized partitions sorted by event time.
+    """The same rows, laid out for fast scans: each partition covers its own range of event time.
 
-    ``rebalance`` lets adaptive execution cut the rows into partitions of the advisory
-    size, however many small files the input had; sorting each by event time gives
-    every Parquet row group a narrow time range, so time filters skip most of them.
+    Rows are dealt by time, NULL times last, and sorted within each partition, so every
+    file and row group spans little time and a time filter skips most of them.
     """
-    return events.hint("rebalance").sortWithinPartitions(F.col(time).asc_nulls_last())
+    order = F.col(time).asc_nulls_last()
+    return events.repartitionByRange(order).sortWithinPartitions(order)

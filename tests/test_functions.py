@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from postpulse.functions import iso_timestamp, mean_one_decimal
 from postpulse.operators.enrich import enrich
 from postpulse.operators.parse import is_bad, parse_posts
+from postpulse.plans import topic_jobs
 
 # Text, length, size, (kafka, spark, python) flags and cleaned text.
 TEXT_CASES = [
-    ("The new Python release is really impressive.", 44, "short", (0, 0, 1), "the new python release is really impressive"),
-    ("Kafka makes streaming pipelines much easier to scale.", 53, "medium", (1, 0, 0), "kafka makes streaming pipelines much easier to scale"),
-    ("I am struggling to understand Spark window functions.", 53, "medium", (0, 1, 0), "i am struggling to understand spark window functions"),
-    ("This library has terrible documentation.", 40, "short", (0, 0, 0), "this library has terrible documentation"),
-    ("Has anyone tried this new data processing package?", 50, "medium", (0, 0, 0), "has anyone tried this new data processing package"),
+    ("A PYTHON ate 3 eggs!", 20, "short", (0, 0, 1), "a python ate 3 eggs"),
+    ("kafka, " * 7, 49, "medium", (1, 0, 0), ("kafka " * 7).strip()),
     (None, None, "long", (0, 0, 0), None),
     ("", 0, "short", (0, 0, 0), ""),
     ("Py-Spark", 8, "short", (0, 1, 0), "pyspark"),
@@ -121,6 +119,25 @@ def test_strict_time_fails_on_unreadable(spark):
         enrich(bad, strict=True).collect()
 
 
+def test_long_fractions_and_short_offsets_are_read(spark):
+    texts = ["2024-03-01T10:00:00.1234567891Z", "2024-03-01T10:00:00+05", "2024-03-01T10:00-04", "2024-03-01T10:00:00.+05", "2024-03-01+05"]
+    df = enrich(spark.createDataFrame([("t", t) for t in texts], "text string, created_at string"))
+    got = [r.iso for r in df.select(iso_timestamp(F.col("event_timestamp")).alias("iso")).collect()]
+    assert got == ["2024-03-01T10:00:00.123456+00:00", "2024-03-01T05:00:00.000000+00:00", "2024-03-01T14:00:00.000000+00:00", None, None]
+
+
+def test_strict_job_fails_whatever_is_read(spark, scratch):
+    times = {"good": ["2024-03-01", None], "bad": ["2024-03-01", "junk"]}
+    for name, values in times.items():
+        payloads = [('{"id": "1", "created_at": %s}' % ("null" if v is None else f'"{v}"'),) for v in values]
+        (spark.createDataFrame(payloads, "v string").select(F.encode("v", "UTF-8").alias("value"))
+         .write.parquet(f"{scratch}/{name}/post_messages.parquet"))
+    assert topic_jobs.event_time_strict(spark, f"{scratch}/good").count() == 2
+    for use in (lambda d: d.count(), lambda d: d.select("id").collect()):
+        with pytest.raises(Exception, match="unreadable created_at"):
+            use(topic_jobs.event_time_strict(spark, f"{scratch}/bad"))
+
+
 def test_iso_timestamp_round_trip(spark):
     df = spark.createDataFrame([("2024-03-01T10:00:00+00:00",), ("1969-12-31T23:59:59.999999Z",),
                                 ("2026-06-01T01:30:00.000001+05:30",), (None,)], "created_at string")

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from postpulse.operators.audits import compacted
 from postpulse.operators.summary import freshness
 from postpulse.plans import event_reports
+from postpulse.sources.stores import DailySummaryTable
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -16,6 +20,23 @@ def test_compaction_keeps_rows(spark, data_root):
     assert_same_rows(spark_rows(after), spark_rows(before))
 
 
+def test_compacted_partitions_cover_separate_times(spark):
+    rows = spark.range(5000).selectExpr("if(id % 50 = 0, NULL, timestamp_seconds((id * 7919) % 5000)) AS event_timestamp")
+    parts = compacted(rows).groupBy(F.spark_partition_id().alias("p")).agg(
+        F.min("event_timestamp").alias("low"), F.max("event_timestamp").alias("high"), F.count("*").alias("n")).orderBy("p").collect()
+    times = [(r.low, r.high) for r in parts if r.low]
+    assert sum(r.n for r in parts) == 5000 and all(a[1] <= b[0] for a, b in zip(times, times[1:]))
+
+
+def test_loading_replaces_every_day(spark, scratch):
+    day = lambda n: spark.sql(f"SELECT timestamp'2024-03-0{n} 10:00:00' AS window_start, timestamp'2024-03-0{n} 10:01:00' AS window_end, "
+                              f"'a' AS subreddit, {n}L AS event_count")
+    table = DailySummaryTable(f"{scratch}/summary")
+    table.load(day(1).union(day(2)))
+    table.load(day(2))
+    assert [r.event_count for r in table.read(spark).collect()] == [2]
+
+
 def test_freshness_full_outer_by_community(spark):
     utc = dt.timezone.utc
     summary = spark.createDataFrame(
