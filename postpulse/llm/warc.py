@@ -27,6 +27,7 @@ from postpulse.session import new_work_dir
 ARCHIVE_BYTES = 1 << 30
 GAP_BYTES = 64 << 10
 READ_BYTES = 16 << 20
+TASK_BYTES = 64 << 20
 INDEX = ("archive string, offset long, length long, record_id long, url string, "
          "payload_digest string, record_type string, refers_to long")
 RECORDS = ("record_id long, url string, record_type string, refers_to long, payload binary, "
@@ -127,7 +128,8 @@ def read_records(index: DataFrame) -> DataFrame:
                 yield frame.astype({"refers_to": "Int64"})
 
     places = index.select("archive", "offset", "length")
-    return places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInPandas(read, RECORDS)
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1  # index rows are small, what they name is not
+    return places.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset").mapInPandas(read, RECORDS)
 
 
 def _spans(places: pd.DataFrame) -> Iterator[list[tuple[str, int, int]]]:
