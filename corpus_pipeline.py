@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """(doc_id, token_ids): each document's token ids, packed as little-endian 32-bit integers."""
     codec = Codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return docs.select("doc_id", codec.encode(docs.text).alias("token_ids"))
+    return codec.encode(docs.select("doc_id", "text")).select("doc_id", "token_ids")
 
 
 STAGES = [

@@ -11,18 +11,20 @@ from __future__ import annotations
 
 import functools
 import json
+import os
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Unicode white space, and the word pattern of byte-level BPE vocabularies.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
                      rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Pieces that the word pattern never joins: one optional space and what follows it, or white space.
@@ -51,18 +53,18 @@ class Tokenizer:
                     if token not in {a["content"] for a in data["added_tokens"]}}
         merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {(as_bytes(a), as_bytes(b)): rank for rank, (a, b) in enumerate(merges)}
-        self.longest = max(map(len, self.ids))
         self.added = {a["content"]: a["id"] for a in data["added_tokens"]}
         if any(a["lstrip"] or a["rstrip"] or a["single_word"] for a in data["added_tokens"]):
             raise ValueError("added tokens that absorb white space or need word borders are not supported")
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
         self.bytes_of = {i: token for token, i in self.ids.items()} | {
             i: content.encode() for content, i in self.added.items()}
-        self.pieces: dict[str, bytes] = {}
+        self.packed_added = {content: i.to_bytes(4, "little") for content, i in self.added.items()}
+        self.pieces = dict(self.packed_added)
         self.packed = {token: i.to_bytes(4, "little") for token, i in self.ids.items()}
         self.made = {a + b: (rank, a, b) for (a, b), rank in self.ranks.items()}
         self.whole = functools.lru_cache(None)(lambda token: self.merged(token) == [token])
-        self.stable = functools.lru_cache(REMEMBERED_PAIRS)(self._stable)
+        self.follows: dict[tuple[bytes, bytes], bool] = {}
 
     def merged(self, data: bytes) -> list[bytes]:
         """The tokens of ``data`` by plain repeated merging of the pair of lowest rank."""
@@ -74,7 +76,7 @@ class Tokenizer:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _stable(self, left: bytes, right: bytes) -> bool:
+    def stable(self, left: bytes, right: bytes) -> bool:
         """Whether ``right`` can follow ``left`` in an encoding; an empty ``left`` is a word's start.
 
         Takes the merges that built both tokens back, the latest first.  If the pieces that
@@ -100,44 +102,48 @@ class Tokenizer:
         """Each distinct word with its ids, as little-endian unsigned 32-bit integers.
 
         Sorted words visit their trie depth first: what the previous word shares with the
-        next one is the path that stays.  ``last[n]`` is the length of the last token of
-        the first ``n`` bytes.
+        next one is the path that stays.  ``last[n]`` is the last token of the first ``n``
+        bytes.  Exactly one token fits at each place, so the shortest are tried first.
         """
-        packed, stable, longest, last, before = self.packed, self.stable, self.longest, [0], b""
+        packed, follows, last, before = self.packed, self.follows, [b""], b""
         for word in sorted(words):
-            shared = next((k for k, (a, b) in enumerate(zip(before, word)) if a != b), min(len(before), len(word)))
-            del last[shared + 1:]
+            del last[len(os.path.commonprefix((before, word))) + 1:]
             for end in range(len(last), len(word) + 1):
-                # Exactly one token fits; it often is the one before with a byte more.
-                for start in (end - 1 - last[end - 1], *range(max(0, end - longest), end)):
+                for start in range(end - 1, -1, -1):
                     token = word[start:end]
-                    if token in packed and stable(word[start - last[start]:start], token):
-                        last.append(end - start)
-                        break
+                    if token in packed:
+                        pair = last[start], token
+                        fits = follows.get(pair)
+                        if fits is None:
+                            fits = follows[pair] = self.stable(*pair)
+                        if fits:
+                            last.append(token)
+                            break
             found, end = [], len(word)
             while end:
-                found.append(packed[word[end - last[end]:end]])
-                end -= last[end]
-            yield word, b"".join(reversed(found))
+                found.append(packed[last[end]])
+                end -= len(last[end])
+            found.reverse()
+            yield word, b"".join(found)
             before = word
+        if len(follows) > REMEMBERED_PAIRS:
+            follows.clear()
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text, packed; a NULL text has none."""
-        if len(texts) > TEXTS_AT_ONCE:
-            groups = (texts[k:k + TEXTS_AT_ONCE] for k in range(0, len(texts), TEXTS_AT_ONCE))
-            return [ids for group in groups for ids in self.encode(group)]
-        parts = [self.added_pattern.split(t) if any(a in t for a in self.added) else [t]
-                 for t in ("" if t is None else t for t in texts)]
+        texts = ["" if t is None else t for t in texts]
+        parts = [self.added_pattern.split(t) if any(a in t for a in self.added) else [t] for t in texts]
+        cut = [list(chain.from_iterable([part] if part in self.added else PIECE.findall(part) for part in text))
+               for text in parts]
         if len(self.pieces) > REMEMBERED_PIECES:
-            self.pieces.clear()
-        cut = [[[part] if part in self.added else PIECE.findall(part) for part in text] for text in parts]
-        new = {piece for text in cut for part in text for piece in part} - self.pieces.keys()
+            self.pieces = dict(self.packed_added)
+        new = set().union(*cut).difference(self.pieces)
         words = {piece: [piece.encode()] if piece.removeprefix(" ").isalpha() else [w.encode() for w in WORD.findall(piece)]
-                 for piece in new if piece not in self.added}
-        known = dict(self.encode_words({w for ws in words.values() for w in ws}))
-        self.pieces.update((piece, b"".join([known[w] for w in ws])) for piece, ws in words.items())
-        self.pieces.update((a, i.to_bytes(4, "little")) for a, i in self.added.items())
-        return [b"".join([self.pieces[piece] for part in text for piece in part]) for text in cut]
+                 for piece in new}
+        known = dict(self.encode_words(set(chain.from_iterable(words.values()))))
+        self.pieces.update((piece, known[ws[0]] if len(ws) == 1 else b"".join([known[w] for w in ws]))
+                           for piece, ws in words.items())
+        return [b"".join(map(self.pieces.__getitem__, text)) for text in cut]
 
     def decode(self, packed: bytes) -> str:
         """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
@@ -151,47 +157,52 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 class Codec:
-    """Column functions that encode and decode with one tokenizer file.
+    """Adds encoded and decoded columns to a table, with one tokenizer file.
 
     The driver reads the file (a few MB) and ships it to the executors.  A worker keeps
-    the tokenizer and the ids of the pieces it has met between batches, a bounded number
-    of them.  NULL and empty texts have no tokens and decode to an empty text.
+    the tokenizer and the ids of the pieces it has met, a bounded number of them, and
+    takes ``TEXTS_AT_ONCE`` rows at a time, so its memory does not grow with the table.
+    NULL and empty texts have no tokens and decode to an empty text.  Other columns stay;
+    one named like an added column is replaced.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
         self.definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    def encode(self, text: Column) -> Column:
-        """Token ids as binary, four little-endian bytes each."""
-        definition = self.definition
-
-        @F.pandas_udf("binary")
-        def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                yield pd.Series(_tokenizer(definition.value).encode(texts.tolist()), dtype=object)
-
-        return encoded.asNondeterministic()(text)  # keeps the optimizer from encoding once per use
+    def encode(self, docs: DataFrame, text: str = "text", token_ids: str = "token_ids") -> DataFrame:
+        """``docs`` with the token ids of ``text`` as binary, four little-endian bytes each."""
+        return self._added(docs, text, {token_ids: "binary"}, lambda tokenizer, texts: [tokenizer.encode(texts)])
 
-    def decode(self, token_ids: Column) -> Column:
-        """The text of packed token ids."""
-        definition = self.definition
+    def decode(self, docs: DataFrame, token_ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+        """``docs`` with the text of packed ``token_ids``."""
+        return self._added(docs, token_ids, {decoded: "string"},
+                           lambda tokenizer, packed: [[tokenizer.decode(p or b"") for p in packed]])
 
-        @F.pandas_udf("string")
-        def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for packed in batches:
-                yield pd.Series([_tokenizer(definition.value).decode(p) for p in packed], dtype=object)
+    def round_trip(self, docs: DataFrame, text: str = "text", token_ids: str = "token_ids",
+                   decoded: str = "decoded") -> DataFrame:
+        """``docs`` with both the token ids of ``text`` and the text they decode to, made in one worker."""
+        def both(tokenizer: Tokenizer, texts: list[str | None]) -> list[list]:
+            packed = tokenizer.encode(texts)
+            return [packed, list(map(tokenizer.decode, packed))]
 
-        return decoded(token_ids)
+        return self._added(docs, text, {token_ids: "binary", decoded: "string"}, both)
 
-    def round_trip(self, text: Column) -> Column:
-        """A struct of the packed ``ids`` of a text and the ``text`` they decode to, made in one Python worker."""
+    def _added(self, docs: DataFrame, source: str, columns: dict[str, str],
+               work: Callable[[Tokenizer, list], list[list]]) -> DataFrame:
         definition = self.definition
-
-        @F.pandas_udf("ids binary, text string")
-        def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            for texts in batches:
-                tokenizer = _tokenizer(definition.value)
-                ids = tokenizer.encode(texts.tolist())
-                yield pd.DataFrame({"ids": ids, "text": [tokenizer.decode(i) for i in ids]}, dtype=object)
-
-        return both.asNondeterministic()(text)
+        kept = [f for f in docs.schema if f.name not in columns]
+        schema = StructType(kept)
+        for name, kind in columns.items():
+            schema = schema.add(name, kind)
+        types = [pa.binary() if kind == "binary" else pa.string() for kind in columns.values()]
+
+        def batches_with_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tokenizer = _tokenizer(definition.value)
+            for batch in batches:
+                for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                    rows = batch.slice(start, TEXTS_AT_ONCE)
+                    made = work(tokenizer, rows.column(source).to_pylist())
+                    yield pa.RecordBatch.from_arrays(
+                        [*(rows.column(f.name) for f in kept), *map(pa.array, made, types)], schema.names)
+
+        return docs.mapInArrow(batches_with_columns, schema)

@@ -58,6 +58,7 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's tokens and the text they decode to, as counts and digests."""
     codec = Codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokens = read_table(spark, tables, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("made"))
-    return tokens.select("doc_id", (F.length("made.ids") / 4).cast("long").alias("n_tokens"), F.sha2("made.ids", 256).alias("ids_sha256"),
-                         F.sha2(F.col("made.text").cast("binary"), 256).alias("decoded_sha256"))
+    tokens = codec.round_trip(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return tokens.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+                         F.sha2("token_ids", 256).alias("ids_sha256"),
+                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

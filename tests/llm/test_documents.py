@@ -104,11 +104,13 @@ def test_tokens_equal_the_reference_library(spark, data_root):
     odd = [None, "", " ", "a  b\n\n c\x1c d\x85e", "<|endoftext|>x <|endoftext|>", "don't WE'LL 123½ 😀😀　x", "-" * 900, "a" * 301, " " * 99 + "b", "aaaa bbbb" * 5]
     texts = odd + [r.text for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").limit(300).collect()]
     codec, reference = Codec(spark, path), Reference.from_file(path)
-    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string").select("k", codec.encode(F.col("text")).alias("ids"))
-    for r in rows.withColumn("back", codec.decode(F.col("ids"))).collect():
+    docs = spark.createDataFrame([(k, t, 7) for k, t in enumerate(texts)], "k int, text string, decoded int")
+    both = codec.round_trip(docs).collect()
+    for r in codec.decode(codec.encode(docs)).collect():
         ids = reference.encode(texts[r.k] or "", add_special_tokens=False).ids
-        assert np.frombuffer(r.ids, "<u4").tolist() == ids
-        assert r.back == reference.decode(ids, skip_special_tokens=False)
+        assert np.frombuffer(r.token_ids, "<u4").tolist() == ids
+        assert r.decoded == reference.decode(ids, skip_special_tokens=False) and r in both
+    assert codec.round_trip(docs.limit(0)).count() == 0
 
 
 def test_tool_calls_are_linked_ordered_and_checked(spark):
