@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 # Unicode white space, and the word pattern of byte-level BPE vocabularies.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -190,8 +189,8 @@ class Codec:
     def _added(self, docs: DataFrame, source: str, columns: dict[str, str],
                work: Callable[[Tokenizer, list], list[list]]) -> DataFrame:
         definition = self.definition
-        kept = [f for f in docs.schema if f.name not in columns]
-        schema = StructType(kept)
+        kept = [name for name in docs.columns if name not in columns]
+        schema = docs.select(kept).schema
         for name, kind in columns.items():
             schema = schema.add(name, kind)
         types = [pa.binary() if kind == "binary" else pa.string() for kind in columns.values()]
@@ -203,6 +202,6 @@ class Codec:
                     rows = batch.slice(start, TEXTS_AT_ONCE)
                     made = work(tokenizer, rows.column(source).to_pylist())
                     yield pa.RecordBatch.from_arrays(
-                        [*(rows.column(f.name) for f in kept), *map(pa.array, made, types)], schema.names)
+                        [*(rows.column(name) for name in kept), *map(pa.array, made, types)], schema.names)
 
         return docs.mapInArrow(batches_with_columns, schema)
