@@ -28,7 +28,7 @@ WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE
                      rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Pieces that the word pattern never joins: one optional space and what follows it, or white space.
 PIECE = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 500_000
 REMEMBERED_PAIRS = 200_000
 TEXTS_AT_ONCE = 400
 
