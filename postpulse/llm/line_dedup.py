@@ -107,6 +107,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         runs, "doc_id long, runs array<long>, lengths array<int>").where("size(runs) > 0"), "runs")
     firsts = (held.select("doc_id", F.explode("runs").alias("run")).groupBy("run")
               .agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last_id")).where("earlier_id < last_id").drop("last_id"))
+    firsts = stored(firsts, "first-holders")  # apart from the join, so that it can split a run that many documents hold
     places = held.select("doc_id", F.posexplode(F.arrays_zip("runs", "lengths")).alias("line", "at")).select(
         "doc_id", "line", F.col("at.runs").alias("run"), F.col("at.lengths").alias("length"))
     shared = stored(places.join(firsts, "run"), "shared-runs")
