@@ -32,7 +32,9 @@ def derived_mismatches(events: DataFrame) -> DataFrame:
     stored = events.select(*POST_FIELDS, *[F.col(c).alias(f"_stored_{c}") for c in DERIVED_FIELDS])
     fresh = enrich(stored)
     differs = [F.when(~F.col(c).eqNullSafe(F.col(f"_stored_{c}")), F.lit(c)) for c in DERIVED_FIELDS]
-    return (fresh.select("id", "text", "created_at", F.concat_ws(",", *differs).alias("mismatched"))
+    # Spread by inline, so that the filter does not repeat every derivation.
+    mismatched = F.inline(F.array(F.struct(F.concat_ws(",", *differs).alias("mismatched"))))
+    return (fresh.select("id", "text", "created_at", mismatched)
             .where(F.col("mismatched") != ""))
 
 

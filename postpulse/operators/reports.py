@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import KEYWORDS
-from postpulse.functions.times import hour_start, mean_one_decimal, utc_date
+from postpulse.functions.times import HOUR_US, hour_start, mean_one_decimal, micros, utc_date
 
 
 def valid_events(events: DataFrame, time: str = "event_timestamp") -> DataFrame:
@@ -161,3 +161,60 @@ def case_variants(events: DataFrame, key: str = "subreddit") -> DataFrame:
     return (folded.groupBy("name_key")
             .agg(F.count(F.lit(1)).alias("spellings"), F.sum("posts").alias("posts"))
             .where(F.col("spellings") >= 2))
+
+
+def surges(events: DataFrame, key: str = "subreddit", times: int = 3, least: int = 3) -> DataFrame:
+    """Hours with at least ``least`` posts and more than ``times`` the hourly mean of the 24 hours before.
+
+    Hours without posts count as 0 in that mean.  Hours less than a day after the first
+    hour of all posts have no full day to compare with and are never listed.  The window
+    runs over hourly counts, so a key holds one row per hour however many posts it has.
+    """
+    hour = F.floor(micros(F.col("event_timestamp")) / F.lit(HOUR_US)).alias("hour")
+    hourly = valid_events(events).groupBy(hour, key).agg(F.count(F.lit(1)).alias("posts"))
+    day_before = Window.partitionBy(key).orderBy("hour").rangeBetween(-24, -1)
+    first = valid_events(events).agg(F.min(hour)).scalar()
+    return (hourly.withColumn("previous_day_posts", F.coalesce(F.sum("posts").over(day_before), F.lit(0)))
+            .where((F.col("posts") >= least) & (24 * F.col("posts") > times * F.col("previous_day_posts"))
+                   & (F.col("hour") >= first + 24))
+            .select(F.timestamp_micros(F.col("hour") * F.lit(HOUR_US)).alias("hour_start"), key,
+                    "posts", "previous_day_posts"))
+
+
+def trending_words(events: DataFrame, n: int = 20) -> DataFrame:
+    """Per UTC day, the ``n`` words whose number of posts grew most over the day before.
+
+    Growth is (posts + 1) / (previous posts + 1); ties go to more posts, then to the
+    alphabetically first word.  A post counts once per word.  Days without any post on the
+    day before are left out.  The quotient is a decimal with 25 places, which tells
+    apart any two ratios of counts below 10^12.
+    """
+    posts = valid_events(events).where(F.col("clean_text").isNotNull()).select(
+        utc_date(F.col("event_timestamp")).alias("day"), "clean_text")
+    words = F.array_distinct(F.split("clean_text", r"[ \t\n\x0B\f\r]+"))
+    counts = (posts.select("day", F.explode(words).alias("word")).where(F.col("word") != "")
+              .groupBy("day", "word").agg(F.count(F.lit(1)).alias("posts")))
+    by_word = Window.partitionBy("word").orderBy("day")
+    day_before = F.date_sub("day", 1)
+    previous = F.when(F.lag("day").over(by_word) == day_before, F.lag("posts").over(by_word)).otherwise(0)
+    comparable = posts.select(F.date_add("day", 1).alias("day")).distinct()
+    growth = (F.col("posts") + 1).cast("decimal(24,12)") / (F.col("previous_posts") + 1).cast("decimal(12,0)")
+    best = Window.partitionBy("day").orderBy(growth.desc(), F.col("posts").desc(), "word")
+    return (counts.withColumn("previous_posts", previous).join(comparable, "day", "left_semi")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select("day", "rank", "word", "posts", "previous_posts"))
+
+
+def numbered(ranking: DataFrame) -> DataFrame:
+    """A stored ranking with its ``position`` from 1, given ``place`` from ``monotonically_increasing_id``.
+
+    The id holds the number of the sorted partition and the row within it.  Only the
+    partitions' row counts are ordered again, never the rows.
+    """
+    part = F.shiftright("place", 33)
+    sizes = ranking.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("size"))
+    before = F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("part", F.coalesce(before, F.lit(0)).alias("start"))
+    row = F.col("place").bitwiseAND((1 << 33) - 1)
+    return (ranking.withColumn("part", part).join(starts, "part")
+            .withColumn("position", (F.col("start") + row + 1).cast("int")).drop("part", "start", "place"))

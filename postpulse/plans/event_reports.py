@@ -9,10 +9,11 @@ from postpulse.functions.times import mean_one_decimal
 from postpulse.operators import audits, reports, sketches
 from postpulse.operators.windows import window_counts
 from postpulse.plans.common import open_tables, output_dir
+from postpulse.schema import EVENT_COLUMNS
 
 
 def _events(spark: SparkSession, tables: str) -> DataFrame:
-    return open_tables(spark, tables, "post_events")
+    return open_tables(spark, tables, "post_events").select(*EVENT_COLUMNS)
 
 
 def valid_events(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,6 +66,16 @@ def keyword_trend_hourly(spark: SparkSession, tables: str) -> DataFrame:
     return reports.keyword_trend_hourly(_events(spark, tables))
 
 
+def activity_surges(spark: SparkSession, tables: str) -> DataFrame:
+    """Hours in which a community was far busier than in the day before."""
+    return reports.surges(_events(spark, tables))
+
+
+def trending_words(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 words of each day that gained most over the day before."""
+    return reports.trending_words(_events(spark, tables), n=20)
+
+
 def size_class_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Posts per community and text size class."""
     return reports.size_class_mix(_events(spark, tables))

@@ -36,6 +36,18 @@ def summary_compaction(spark: SparkSession, tables: str) -> DataFrame:
     return table.read(spark)
 
 
+def repair_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """The summary after an outage: missing windows added and too low counts raised, from the event table.
+
+    Each key keeps the larger of its stored count and a recount, in one row, so a second
+    repair changes nothing.  The result is written as the new day-partitioned summary table.
+    """
+    recount = window_counts(open_tables(spark, tables, "post_events"))
+    table = DailySummaryTable(f"{output_dir(spark, 'summary-repair')}/summary")
+    table.load(summary.compact_summary(open_tables(spark, tables, "window_summary").unionByName(recount)))
+    return table.read(spark)
+
+
 def busiest_windows(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 busiest one-minute windows of the stored summary."""
     return summary.busiest_windows(open_tables(spark, tables, "window_summary"), n=20)
