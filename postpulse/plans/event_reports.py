@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.times import mean_one_decimal
 from postpulse.operators import audits, reports, sketches
 from postpulse.operators.windows import window_counts
-from postpulse.plans.common import open_tables, output_dir
+from postpulse.plans.common import open_tables, output_dir, write_and_read
 from postpulse.schema import EVENT_COLUMNS
 
 
@@ -162,6 +162,27 @@ def dashboard_reports(spark: SparkSession, tables: str) -> DataFrame:
     return combined
 
 
+def dashboard_lines(events: DataFrame) -> DataFrame:
+    """The four dashboard reports as one table, each line with its ``position`` in its report."""
+    spark = events.sparkSession
+    ranking = write_and_read(spark, reports.activity(events).withColumn("place", F.monotonically_increasing_id()),
+                             f"{output_dir(spark, 'dashboard')}/ranking")
+    activity = reports.numbered(ranking)
+    newest = Window.orderBy(F.col("event_timestamp").desc(), F.col("id").asc_nulls_last())
+    feed = reports.recent_events(events, columns=("id", *reports.FEED_COLUMNS))
+    parts = {
+        "recent_posts": feed.withColumn("position", F.row_number().over(newest)).drop("id"),
+        "post_metrics": reports.summary_metrics(events).withColumn("position", F.lit(1)),
+        "community_activity": activity,
+        "top_community": activity.where("position = 1"),
+    }
+    lines = spark.createDataFrame([], "report string, position int, event_timestamp timestamp, subreddit string, text string, "
+                                      "text_length int, text_size string, event_count long, total_events long, avg_text_length double")
+    for name, part in parts.items():
+        lines = lines.unionByName(part.withColumn("report", F.lit(name)), allowMissingColumns=True)
+    return lines
+
+
 def event_table_compaction(spark: SparkSession, tables: str) -> DataFrame:
     """The event table rewritten into evenly sized files clustered by event time."""
     target = f"{output_dir(spark, 'events-compacted')}/events"

@@ -13,12 +13,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.times import MINUTE_US, micros
 from postpulse.operators import reports
+from postpulse.plans.event_reports import dashboard_lines
 from postpulse.session import use_utc
 from postpulse.sources.stores import BatchLog, EventTable, SummaryTable
 from postpulse.sources.tables import table_path
@@ -53,7 +54,8 @@ def run_two_sinks(spark: SparkSession, tables: str | None, topic: str, work: str
     """Run event ingest and summary upsert from one definition until the topic is consumed.
 
     With ``tables`` the stores start from its ``post_events`` and ``window_summary``.
-    The summary query's watermark of every batch is kept from its progress reports.
+    Both streams run until they have read what the topic holds; if one fails, the other stops.
+    The summary query's watermark of every batch is kept, below ``work``, from its progress reports.
     """
     base_events = [table_path(tables, "post_events")] if tables else []
     base_summary = [table_path(tables, "window_summary")] if tables else []
@@ -69,18 +71,45 @@ def run_two_sinks(spark: SparkSession, tables: str | None, topic: str, work: str
         streams.await_all(running)
     finally:
         spark.conf.set(PROGRESS_KEPT, kept)
-    summary_query = running[1]
-    reported = {p.batchId: (_watermark_us(p.eventTime["watermark"]), p.numInputRows)
-                for p in summary_query.recentProgress if p.eventTime.get("watermark")}
-    # Spark evicts state with the batch's own watermark but drops late rows with the
-    # watermark of the batch before, so batch n's cutoff is what batch n - 1 reported.
-    marks = [(b, wm, reported.get(b - 1, (0, 0))[0], rows) for b, (wm, rows) in sorted(reported.items())]
-    schema = StructType([StructField("batch_id", LongType()), StructField("watermark_us", LongType()),
-                         StructField("late_cutoff_us", LongType()), StructField("input_rows", LongType())])
-    run.watermarks = spark.createDataFrame(marks, schema)
+    run.watermarks = _watermarks(spark, running[1], f"{work}/watermarks")
     return run
 
 
+def _watermarks(spark: SparkSession, query: StreamingQuery, path: str) -> DataFrame:
+    """(batch_id, watermark_us, late_cutoff_us, input_rows) of every batch of this run and those before.
+
+    Spark evicts state with the batch's own watermark but drops late rows with the
+    watermark of the batch before, so batch n's cutoff is what batch n - 1 reported.
+    """
+    reported = [(p.batchId, _watermark_us(p.eventTime["watermark"]), p.numInputRows)
+                for p in query.recentProgress if p.eventTime.get("watermark")]
+    spark.createDataFrame(reported, "batch_id long, watermark_us long, input_rows long").write.mode("append").parquet(path)
+    marks = spark.read.parquet(path).groupBy("batch_id").agg(  # an idle run reports the next batch without rows
+        F.max("watermark_us").alias("watermark_us"), F.max("input_rows").alias("input_rows"))
+    before = marks.select((F.col("batch_id") + 1).alias("batch_id"), F.col("watermark_us").alias("late_cutoff_us"))
+    return marks.join(before, "batch_id", "left").select(
+        "batch_id", "watermark_us", F.coalesce("late_cutoff_us", F.lit(0)).alias("late_cutoff_us"), "input_rows")
+
+
+def serve_posts(spark: SparkSession, messages: DataFrame, work: str, trigger: dict | None = None,
+                watermark: str = "2 minutes") -> None:
+    """Keep the event and summary tables below ``work`` up to date until either stream ends.
+
+    The other stream is then stopped, and a failure raised.  Each stream has its own
+    checkpoint; calling this again resumes both.  Report jobs read the event table when
+    given ``work`` as their tables folder.
+    """
+    use_utc(spark)
+    running = streams.start_two_sinks(messages, EventTable(table_path(work, "post_events")), SummaryTable(f"{work}/summary"),
+                                      f"{work}/checkpoints", trigger, watermark)
+    streams.await_either(spark, running)
+
+
+def topic_to_dashboard(spark: SparkSession, tables: str, topic: str, work: str, **source: str) -> DataFrame:
+    """Stream the topic into both tables, then refresh the dashboard reports from the event table."""
+    return dashboard_lines(run_two_sinks(spark, tables, topic, work, **source).events.read(spark))
+
+
 def ingest_posts_stream(spark: SparkSession, tables: str, topic: str, work: str, **source: str) -> DataFrame:
     """The event table after streaming every topic message into it."""
     use_utc(spark)
@@ -142,19 +171,20 @@ def late_rows_dropped(spark: SparkSession, topic: str, work: str, **source: str)
 
     A row of micro-batch n is dropped when its window ends at or before the late-row
     cutoff of batch n, the watermark batch n - 1 ended with.  Both queries take the
-    same files per batch, which the per-batch input counts confirm.
+    same files per batch, which the per-batch input counts confirm.  The summary stream
+    also counts batches without rows, so the two are matched by their order.
     """
     run = run_two_sinks(spark, None, topic, work, **source)
     events = run.events.batches(spark).withColumnRenamed("batch", "batch_id")
-    in_batch = events.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-    with_data = run.watermarks.where(F.col("input_rows") > 0)
-    mismatched = (in_batch.join(with_data, "batch_id", "full_outer")
-                  .where(~F.col("rows").eqNullSafe(F.col("input_rows"))).count())
-    if mismatched:
+    nth = F.row_number().over(Window.orderBy("batch_id"))  # one row per batch
+    in_batch = events.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("nth", nth)
+    with_data = run.watermarks.where(F.col("input_rows") > 0).withColumn("nth", nth).drop("batch_id")
+    cutoffs = in_batch.join(with_data, "nth", "full_outer")
+    if cutoffs.where(~F.col("rows").eqNullSafe(F.col("input_rows"))).count():
         raise RuntimeError("event and summary streams split the topic into different micro-batches")
     window_end = (F.floor(micros(F.col("event_timestamp")) / F.lit(MINUTE_US)) + 1) * F.lit(MINUTE_US)
     return (events.where(F.col("event_timestamp").isNotNull())
-            .join(run.watermarks.select("batch_id", "late_cutoff_us"), "batch_id")
+            .join(cutoffs.select("batch_id", "late_cutoff_us"), "batch_id")
             .where(window_end <= F.col("late_cutoff_us"))
             .select("batch_id", "id", "subreddit", "created_at", "event_timestamp",
                     F.timestamp_micros(window_end).alias("window_end"),

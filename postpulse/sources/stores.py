@@ -48,6 +48,17 @@ class EventTable:
         """Write one micro-batch; running the same batch again replaces its rows."""
         batch_df.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Append rows that come from no stream and return them as stored.
+
+        Their folder gets the next free number below 0, which no micro-batch uses.
+        """
+        spark = rows.sparkSession
+        lowest = self.batches(spark).agg(F.min("batch")).first()[0]
+        folder = f"{self.path}/batch={min(lowest or 0, 0) - 1}"
+        rows.select(*EVENT_COLUMNS).write.parquet(folder)
+        return spark.read.parquet(folder)
+
     def batches(self, spark: SparkSession) -> DataFrame:
         """Rows written by micro-batches, with the ``batch`` that wrote them."""
         return _read_batches(spark, self.path, StructType(list(EVENT_SCHEMA.fields)))
