@@ -56,8 +56,9 @@ class Tokenizer:
         if any(a["lstrip"] or a["rstrip"] or a["single_word"] for a in data["added_tokens"]):
             raise ValueError("added tokens that absorb white space or need word borders are not supported")
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
-        self.bytes_of = {i: token for token, i in self.ids.items()} | {
-            i: content.encode() for content, i in self.added.items()}
+        self.bytes_of = np.empty(1 + max(*self.ids.values(), *self.added.values()), object)
+        for token, i in [*self.ids.items(), *((content.encode(), i) for content, i in self.added.items())]:
+            self.bytes_of[i] = token
         self.packed_added = {content: i.to_bytes(4, "little") for content, i in self.added.items()}
         self.pieces = dict(self.packed_added)
         self.packed = {token: i.to_bytes(4, "little") for token, i in self.ids.items()}
@@ -146,8 +147,8 @@ class Tokenizer:
 
     def decode(self, packed: bytes) -> str:
         """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
-        ids = np.frombuffer(packed, dtype="<u4").tolist()
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+        tokens = self.bytes_of[np.frombuffer(packed, dtype="<u4")]
+        return b"".join(tokens.tolist()).decode("utf-8", "replace")
 
 
 @functools.lru_cache(1)
