@@ -1,20 +1,16 @@
 """Delete passages that an earlier document already has.
 
-Texts are cut into lines: at line breaks and after sentence ends.  A run hash covers a line
-and those after it up to ``MIN_WORDS`` words.  Such runs hardly ever agree by chance, so
-a shared run marks a copied passage, and every copied passage of that length starts with
-one.  Each document is paired with the earliest document that holds one of its runs,
-never with all other holders.  The runs that a pair shares are aligned by patience diff:
-those that occur once in both texts anchor the alignment, their longest ordered chain is
-kept, and matches around it are joined to blocks.  Aligned blocks leave the later
-document.
+Texts are cut into lines: at line breaks and after sentence ends.  A passage is copied if
+its lines stand one after another in an earlier document too and have ``MIN_WORDS`` words
+together.  To find such passages, every line starts a run of just enough lines after it,
+and ends a run of just enough lines before it.  The runs inside a passage cover it from
+its first line to its last, however uneven the lines are.  So a line is copied exactly
+if one of its runs has an earlier holder, and no two texts need to be compared.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,101 +26,51 @@ LINE = r"[^.!?\n]*(?:[.!?\n]+[ \t\r\n]*|$)"
 
 def lines_of(text: str) -> list[str]:
     """Lines and sentences of a text with the white space after them; joined they give the text."""
-    return re.findall(LINE, text)
-
-
-def runs_of(text: str | None, min_words: int = MIN_WORDS) -> tuple[list[int], list[int]]:
-    """For each line that starts a run of ``min_words`` words: the run's hash and its number of lines."""
-    lines = [line.split() for line in lines_of(text or "")]
-    joined = [" ".join(line) for line in lines]
-    hashes, lengths, end, words = [], [], 0, 0
-    for start, line in enumerate(lines):
-        while words < min_words and end < len(lines):
-            words += len(lines[end])
-            end += 1
-        if words < min_words:
-            break
-        hashes.append(xxhash.xxh64_intdigest("\n".join(joined[start:end])) - (1 << 63))
-        lengths.append(end - start)
-        words -= len(line)
-    return hashes, lengths
-
-
-def _longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Of pairs sorted by their first part, the longest part that also rises in the second."""
-    tops, piles, before = [], [], []
-    for k, (_, b) in enumerate(pairs):
-        pile = bisect_left(tops, b)
-        tops[pile:pile + 1], piles[pile:pile + 1] = [b], [k]
-        before.append(piles[pile - 1] if pile else -1)
-    chain, k = [], piles[-1] if piles else -1
-    while k >= 0:
-        chain.append(pairs[k])
-        k = before[k]
-    return chain[::-1]
-
-
-def copied_runs(earlier: list[int], later: list[int]) -> set[int]:
-    """Places in ``later`` whose run aligns with one in ``earlier``.
-
-    One alignment keeps the order of both texts.  What it leaves is aligned again, so
-    passages that changed places, or stand in the later text twice, are found too.
+    return [line for line in re.findall(LINE, text) if line]
+
+
+def runs_of(text: str | None, min_words: int = MIN_WORDS) -> tuple[list[int], list[int], list[int]]:
+    """Hash, first line and number of lines of each shortest run of ``min_words`` words from a line on or up to a line.
+
+    Lines without words belong to the line before them, at the start of a text to the first one.
     """
-    found: set[int] = set()
-    known = set(earlier)
-    rest = [k for k, run in enumerate(later) if run in known]
-    once = {run for run, n in Counter(earlier).items() if n == 1}
-    first = {run: k for k, run in reversed(list(enumerate(earlier)))}
-    while rest:
-        counts = Counter(later[k] for k in rest)
-        anchors = [(k, first[later[k]]) for k in rest if counts[later[k]] == 1 and later[k] in once]
-        if not anchors:  # only repeated runs are left: every one stands in the earlier text
-            return found | set(rest)
-        aligned = set()
-        for k, at in _longest_chain(anchors):
-            for step in (1, -1):
-                a, b = k, at
-                while 0 <= a < len(later) and 0 <= b < len(earlier) and later[a] == earlier[b] and (a not in aligned or a == k):
-                    aligned.add(a)
-                    a, b = a + step, b + step
-        found |= aligned
-        rest = [k for k in rest if k not in aligned]
-    return found
+    lines = [" ".join(line.split()) for line in lines_of(text or "")]
+    at = [k for k, line in enumerate(lines) if line]
+    joined, borders = [lines[k] for k in at], [0, *at[1:], len(lines)]
+    sizes = [line.count(" ") + 1 for line in joined]
+    spans, near, words = [], -1, 0  # near: the last line from which there are enough words up to this end
+    for end, size in enumerate(sizes, 1):
+        words, fresh = words + size, near + 1
+        while words >= min_words:
+            near += 1
+            words -= sizes[near]
+        spans += [(start, end) for start in range(max(0, min(fresh, near)), near + 1)]
+    return ([xxhash.xxh64_intdigest("\n".join(joined[a:b])) - (1 << 63) for a, b in spans],
+            [borders[a] for a, _ in spans], [borders[b] - borders[a] for a, b in spans])
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, lines, earlier_ids): the lines each document has in common with earlier ones.
 
     Only documents with such lines have a row.  NULL and empty texts and those shorter
-    than ``min_words`` have none.
+    than ``min_words`` have none.  ``earlier_ids`` are the first holders of the runs found.
     """
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = [runs_of(text, min_words) for text in rows.text]
-            yield pd.DataFrame({"doc_id": rows.doc_id, "runs": [r for r, _ in found], "lengths": [n for _, n in found]})
+            yield pd.DataFrame({"doc_id": rows.doc_id, "runs": [r for r, _, _ in found],
+                                "starts": [s for _, s, _ in found], "lengths": [n for _, _, n in found]})
 
     held = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        runs, "doc_id long, runs array<long>, lengths array<int>").where("size(runs) > 0"), "runs")
+        runs, "doc_id long, runs array<long>, starts array<int>, lengths array<int>").where("size(runs) > 0"), "runs")
     firsts = (held.select("doc_id", F.explode("runs").alias("run")).groupBy("run")
               .agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last_id")).where("earlier_id < last_id").drop("last_id"))
     firsts = stored(firsts, "first-holders")  # apart from the join, so that it can split a run that many documents hold
-    places = held.select("doc_id", F.posexplode(F.arrays_zip("runs", "lengths")).alias("line", "at")).select(
-        "doc_id", "line", F.col("at.runs").alias("run"), F.col("at.lengths").alias("length"))
-    shared = stored(places.join(firsts, "run"), "shared-runs")
-    inside = (shared.groupBy("earlier_id", "doc_id")
-              .agg(F.sort_array(F.collect_list(F.struct("line", "run", "length"))).alias("found")))
-    later = inside.where("earlier_id < doc_id")
-    earlier = inside.where("earlier_id = doc_id").select("earlier_id", F.col("found.run").alias("earlier_runs"))
-
-    @F.pandas_udf("array<int>")
-    def common_lines(earlier: pd.Series, later: pd.Series, lines: pd.Series, lengths: pd.Series) -> pd.Series:
-        return pd.Series([sorted({line for k in copied_runs(a.tolist(), b.tolist()) for line in range(at[k], at[k] + n[k])})
-                          for a, b, at, n in zip(earlier, later, lines, lengths)], dtype=object)
-
-    found = later.join(earlier, "earlier_id").select("doc_id", "earlier_id", common_lines(
-        "earlier_runs", "found.run", "found.line", "found.length").alias("lines"))
-    return found.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"),
-                                       F.sort_array(F.collect_set("earlier_id")).alias("earlier_ids"))
+    places = held.select("doc_id", F.inline(F.arrays_zip("runs", "starts", "lengths")).alias("run", "start", "length"))
+    shared = stored(places.join(firsts, "run").where("earlier_id < doc_id").drop("run"), "shared-runs")
+    lines = F.transform(F.collect_set(F.struct("start", "length")), lambda run: F.sequence(run.start, run.start + run.length - 1))
+    return shared.groupBy("doc_id").agg(F.array_distinct(F.flatten(lines)).alias("lines"),
+                                        F.sort_array(F.collect_set("earlier_id")).alias("earlier_ids"))
 
 
 def deduplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -97,6 +97,14 @@ def test_repeated_passages_leave_later_documents(spark):
     assert line_dedup.deduplicate_lines(_docs(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_copied_passages_leave_with_their_short_last_lines(spark):
+    line = lambda seed, words: " ".join(_text(seed, words)) + ". "
+    long, tail = line(20, 25) + line(21, 40), line(22, 4) + line(23, 2)
+    texts = [long, long + tail, "\n" + long + tail, line(24, 9) + long + tail + line(25, 8), line(26, 20) + tail, tail]
+    got = [r.text for r in line_dedup.deduplicate_lines(_docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [long, tail.rstrip(), "", (line(24, 9) + line(25, 8)).rstrip(), *texts[4:]]
+
+
 def test_benchmark_items_are_found_despite_replaced_words(spark):
     item, other = _text(7, 30), _text(8, 25)
     fifth = [("zz" if k % 5 == 4 else w) for k, w in enumerate(item)]
