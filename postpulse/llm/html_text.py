@@ -43,7 +43,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = ["#page", []]
-        self.open, self.text, self.hidden, self.main = [self.root], [], [], []
+        self.open, self.text, self.hidden = [self.root], [], []
 
     def flush(self):
         if words := " ".join("".join(self.text).split()):
@@ -70,8 +70,6 @@ class _Blocks(HTMLParser):
             node = [tag, []]
             self.open[-1][1].append(node)
             self.open.append(node)
-            if tag in ("article", "main") and not self.main:
-                self.main.append(node)
 
     def handle_endtag(self, tag):
         if self.hidden:
@@ -100,12 +98,12 @@ class _Blocks(HTMLParser):
 
 
 def parse(html: str | None) -> list:
-    """The tree of a page's candidate blocks; only the article or main element, if it has one."""
+    """The tree of a page's candidate blocks."""
     parser = _Blocks()
     parser.feed(OPEN_TAG_AT_END.sub("", html or ""))
     parser.close()
     parser.flush()
-    return next((n for n in parser.main), parser.root)
+    return parser.root
 
 
 def matched(a: list | str, b: list | str) -> tuple[int, list[tuple[str, str]]]:

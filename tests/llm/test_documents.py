@@ -59,6 +59,11 @@ def test_blocks_on_all_pages_of_a_host_are_template(spark):
     assert all(got[20 + k].text == "same" for k in range(12)) and got[40].text == got[41].text == ""
 
 
+def test_all_articles_and_the_text_around_them_are_kept():
+    page = """<body><article><p>Teaser</p></article><p>Between</p><main><p>Main</p><article><p>Inner</p></article></main><article>Last</article></body>"""
+    assert html_text.main_text(page, None) == "Teaser\nBetween\nMain\nInner\nLast"
+
+
 def test_toxicity_finds_misspellings_and_spares_quotations():
     pick = random.Random(5)
     word = lambda: "".join(pick.choice("aeioubdglmnprstv") for _ in range(6))
