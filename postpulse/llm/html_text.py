@@ -1,29 +1,28 @@
-"""Extract a page's main text with wrappers learned from other pages of its host.
+"""Extract a page's main text with wrappers learned from all pages of its host.
 
-Pages are parsed to trees of text blocks, without the regions that never hold content
-(menus, adverts, forms and the like).  Per host, the trees of a few different pages are
-aligned by simple tree matching.  Blocks that say the same at the same place on all of
-them are template; what varies is content.  A page's text is its blocks without those of
-its host's template.
+Pages are cut into text blocks, without the regions that never hold content (menus,
+adverts, forms and the like).  A block's place is the path of elements around it.  Over
+all different pages of a host, it is counted how many say the same at the same place.
+Blocks that nearly all pages share are template; what varies is content.  A page's text
+is its blocks without those of its host's template.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from urllib.parse import urlsplit
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.storage import stored
 
-WRAPPER_PAGES = 10        # a wrapper is learned from so many pages of a host
-MIN_PAGES = 5             # hosts with fewer different pages have none
-FULL_ALIGNMENT = 40_000   # larger pairs of child lists are aligned in order, not optimally
+TEMPLATE_SHARE = 0.8      # a template block stands on this share of a host's different pages
+FEW_PAGES = 5             # on fewer pages, shared blocks that are most of the text are an edited copy, not template
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var wbr".split())
@@ -38,16 +37,16 @@ OPEN_TAG_AT_END = re.compile(r"<[A-Za-z/!?][^<>]*$")
 
 
 class _Blocks(HTMLParser):
-    """Builds [tag, children] trees whose leaves are the texts of blocks."""
+    """Collects (place, text) of each block; a place is a hash of the tags from the root down."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = ["#page", []]
-        self.open, self.text, self.hidden = [self.root], [], []
+        self.blocks: list[tuple[int, str]] = []
+        self.open, self.text, self.hidden = [("#page", 0)], [], []
 
     def flush(self):
         if words := " ".join("".join(self.text).split()):
-            self.open[-1][1].append(words)
+            self.blocks.append((self.open[-1][1], words))
         self.text = []
 
     def handle_starttag(self, tag, attributes):
@@ -67,9 +66,7 @@ class _Blocks(HTMLParser):
             self.flush()
             while self.open[-1][0] == "p" or self.open[-1][0] in CLOSES_ON_OPEN.get(tag, ()):
                 self.open.pop()
-            node = [tag, []]
-            self.open[-1][1].append(node)
-            self.open.append(node)
+            self.open.append((tag, xxhash.xxh64_intdigest(tag, self.open[-1][1])))
 
     def handle_endtag(self, tag):
         if self.hidden:
@@ -93,65 +90,17 @@ class _Blocks(HTMLParser):
             return True
         if tag in ("html", "body", "article", "main"):
             return False
-        named = " ".join(v for k, v in attributes if k in ("class", "id", "role") and v)
-        return bool(named) and not NO_CONTENT_NAMES.isdisjoint(re.split(r"[^a-z]+", named.lower()))
+        names = " ".join(v for k, v in attributes if k in ("class", "id", "role") and v).lower().split()
+        return any(NO_CONTENT_NAMES.issuperset(parts) for name in names if (parts := re.findall(r"[^\W\d_]+", name)))  # not "no-sidebar"
 
 
-def parse(html: str | None) -> list:
-    """The tree of a page's candidate blocks."""
+def blocks(html: str | None) -> list[tuple[int, str]]:
+    """(key, text) of a page's candidate blocks in order; equal texts at the same place have equal keys."""
     parser = _Blocks()
     parser.feed(OPEN_TAG_AT_END.sub("", html or ""))
     parser.close()
     parser.flush()
-    return parser.root
-
-
-def matched(a: list | str, b: list | str) -> tuple[int, list[tuple[str, str]]]:
-    """Simple tree matching: the largest ordered matching of two trees that keeps parents.
-
-    Returns its size and the pairs of text blocks it lays over each other.
-    """
-    if isinstance(a, str) or isinstance(b, str):
-        return (1, [(a, b)]) if isinstance(a, str) and isinstance(b, str) else (0, [])
-    if a[0] != b[0]:
-        return 0, []
-    left, right = a[1], b[1]
-    if len(left) * len(right) > FULL_ALIGNMENT:
-        parts = [matched(x, y) for x, y in zip(left, right)]
-        return 1 + sum(n for n, _ in parts), [pair for _, pairs in parts for pair in pairs]
-    row = [(0, None)] * (len(right) + 1)
-    for x in left:
-        above, row = row, [(0, None)]
-        for k, y in enumerate(right):
-            best = max(above[k + 1], row[k], key=lambda cell: cell[0])
-            size, pairs = matched(x, y)
-            size += x == y  # of equally large matchings, the one that joins equal blocks
-            row.append((above[k][0] + size, (above[k][1], pairs)) if size and above[k][0] + size > best[0] else best)
-    pairs, link = [], row[-1][1]
-    while link:
-        pairs.extend(link[1])
-        link = link[0]
-    return 1 + row[-1][0], pairs
-
-
-def wrapper_of(pages: list[list]) -> list[str]:
-    """Texts that stand at the same place on all of a host's different pages."""
-    first, *others = pages
-    if len(pages) < MIN_PAGES:
-        return []
-    constant = None
-    for other in others:
-        same = {a for a, b in matched(first, other)[1] if a == b}
-        constant = same if constant is None else constant & same
-    return sorted(constant)
-
-
-def blocks(tree: list | str) -> Iterator[str]:
-    if isinstance(tree, str):
-        yield tree
-    else:
-        for child in tree[1]:
-            yield from blocks(child)
+    return [(xxhash.xxh64_intdigest(text, place) - (1 << 63), text) for place, text in parser.blocks]
 
 
 def host_of(url: str | None) -> str:
@@ -161,10 +110,30 @@ def host_of(url: str | None) -> str:
         return ""
 
 
-def main_text(html: str | None, constant: list[str] | None) -> str:
-    """Blocks of the page in order, one per line, without those of the host's wrapper."""
-    template = set(constant) if constant is not None and len(constant) else ()
-    return "\n".join(text for text in blocks(parse(html)) if text not in template)
+def main_text(html: str | None, template: list[int] | None) -> str:
+    """Blocks of the page in order, one per line, without those whose keys are in ``template``."""
+    known = set(template) if template is not None else ()
+    return "\n".join(text for key, text in blocks(html) if key not in known)
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """(host, template): keys of the template blocks of each host that has some, from all of ``pages`` (host, html).
+
+    Pages with the same blocks count once, so copies of one page are never taken for template.
+    """
+    def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = [sorted({key: len(text) for key, text in blocks(html)}.items()) for html in rows.html]
+            yield pd.DataFrame({"host": rows.host, "keys": [[k for k, _ in f] for f in found], "sizes": [[n for _, n in f] for f in found]})
+
+    seen = stored(pages.select("host", "html").mapInPandas(parsed, "host string, keys array<long>, sizes array<int>")
+                  .where("size(keys) > 0").distinct(), "page-blocks")
+    hosts = seen.groupBy("host").agg(F.count("*").alias("pages"), F.avg(F.aggregate("sizes", F.lit(0), lambda a, b: a + b)).alias("page_size"))
+    shared = (seen.select("host", F.inline(F.arrays_zip("keys", "sizes")).alias("key", "size"))
+              .groupBy("host", "key").agg(F.count("*").alias("holders"), F.max("size").alias("size")).where("holders > 1"))
+    found = (shared.join(hosts, "host").where(F.col("holders") >= TEMPLATE_SHARE * F.col("pages")).groupBy("host", "pages", "page_size")
+             .agg(F.collect_list("key").alias("template"), F.sum("size").alias("template_size")))
+    return found.where((F.col("pages") >= FEW_PAGES) | (2 * F.col("template_size") <= F.col("page_size"))).select("host", "template")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -172,27 +141,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     White space inside a block becomes one space, character references are decoded.  NULL
     and empty pages, and pages that are all template, give an empty text; cut-off pages
-    give what they have.  Pages without a readable host share the host "".  A wrapper needs ``MIN_PAGES``
-    different pages, so copies of one page are never taken for template.
+    give what they have.  Pages without a readable host share the host "".
     """
     @F.pandas_udf("string")
     def hosts(urls: pd.Series) -> pd.Series:
         return urls.map(host_of)
 
-    def induce(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        trees = {json.dumps(tree): tree for tree in map(parse, rows.sort_values("pick").html)}
-        return pd.DataFrame({"host": [key[0]], "constant": [wrapper_of(list(trees.values()))]})
-
     @F.pandas_udf("string")
-    def extracted(html: pd.Series, constant: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, c) for h, c in zip(html, constant)], dtype=object)
+    def extracted(html: pd.Series, template: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, t) for h, t in zip(html, template)], dtype=object)
 
     pages = pages.select("page_id", "url", "html", hosts("url").alias("host"))
-    pick = F.row_number().over(Window.partitionBy("host").orderBy("pick", "page_id"))
-    sample = (pages.where("html IS NOT NULL").withColumn("pick", F.xxhash64("html", "page_id"))
-              .withColumn("place", pick).where(F.col("place") <= WRAPPER_PAGES))
-    wrappers = stored(sample.groupBy("host").applyInPandas(induce, "host string, constant array<string>")
-                      .where("size(constant) > 0"), "wrappers")
-    text = F.coalesce(extracted.asNondeterministic()("html", "constant"), F.lit(""))
+    wrappers = stored(templates(pages), "wrappers")
+    text = F.coalesce(extracted.asNondeterministic()("html", "template"), F.lit(""))
     return (pages.join(wrappers, "host", "left").select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

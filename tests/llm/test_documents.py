@@ -60,8 +60,21 @@ def test_blocks_on_all_pages_of_a_host_are_template(spark):
 
 
 def test_all_articles_and_the_text_around_them_are_kept():
-    page = """<body><article><p>Teaser</p></article><p>Between</p><main><p>Main</p><article><p>Inner</p></article></main><article>Last</article></body>"""
-    assert html_text.main_text(page, None) == "Teaser\nBetween\nMain\nInner\nLast"
+    page = """<body><article><p>Teaser</p></article><p>Between</p><main><p>Main</p><article><p>Inner</p></article></main>
+      <div class="post no-sidebar"><p>Post</p></div><div class="sidebar"><p>Side</p></div><article>Last</article></body>"""
+    assert html_text.main_text(page, None) == "Teaser\nBetween\nMain\nInner\nPost\nLast"
+
+
+def test_templates_come_from_all_pages_of_a_host(spark):
+    page = lambda k, end="<p>All rights reserved</p>": f"<body><div>{f'<p>Line {k} of a story told on this page</p>' * (1 + k % 3 * 150)}</div>{end}</body>"
+    rows = [(k, "http://many.example/", page(k, "" if k % 10 == 0 else "<p>All rights reserved</p>"), 1) for k in range(40)]
+    rows += [(50 + k, "http://few.example/", page(k), 1) for k in (0, 3)]
+    edited = ["<p>One long paragraph of a story</p><p>Old end</p>", "<p>One long paragraph of a story</p><p>New end</p>"]
+    rows += [(60 + k, "http://edited.example/", html, 1) for k, html in enumerate(edited)]
+    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(set(got[k].split("\n")) == {f"Line {k} of a story told on this page"} for k in range(40))
+    assert got[50] == "Line 0 of a story told on this page" and got[53] == "Line 3 of a story told on this page"
+    assert got[60] == "One long paragraph of a story\nOld end" and got[61] == "One long paragraph of a story\nNew end"
 
 
 def test_toxicity_finds_misspellings_and_spares_quotations():
