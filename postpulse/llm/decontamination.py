@@ -9,23 +9,26 @@ by word.  All steps are DataFrame operations.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.storage import stored
 from postpulse.llm.words import run_hashes, words
 
-# Marked places of each mask.  Together they find items with every fifth word replaced.
-MASKS = ((0, 1, 3, 5, 6), (0, 1, 2, 4, 6))
+# Each mask's marked places, and the shortest and longest items it is used for.  However the
+# replaced words lie, up to a fifth of an item's words, one of its masks fits between them.
+MASKS = (((0,), 1, 1), ((0, 1), 2, 2), ((0, 1, 2), 3, 3), ((0, 1, 2, 3), 4, 1 << 30), ((0, 1, 2, 4), 5, 15),
+         ((0, 1, 3, 4), 5, 6), ((0, 2, 3, 4), 5, 6))
 MIN_OVERLAP = 0.8
 BROADCAST_SEEDS = 2_000_000
 
 
-def _seeds(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per start and mask: ``keep``, the start and the seed hash."""
-    found = [rows.select(*keep, F.posexplode(run_hashes(F.col("tokens"), mask)).alias("start", "hash"))
-             .withColumn("hash", F.col("hash").bitwiseXOR(F.lit(k))) for k, mask in enumerate(MASKS)]
-    return found[0].unionByName(found[1])
+def _seeds(rows: DataFrame, mask: int, keep: str) -> DataFrame:
+    """One row per start of a mask: ``keep``, the start and the seed hash."""
+    return (rows.select(keep, F.posexplode(run_hashes(F.col("tokens"), MASKS[mask][0])).alias("start", "hash"))
+            .withColumn("hash", F.col("hash").bitwiseXOR(F.lit(mask))))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
@@ -33,19 +36,24 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_overlap: float
 
     ``overlap`` is the share of the item's words that stand in the document at the same
     distance from its start; only pairs with ``min_overlap`` or more are returned, each
-    with its best place.  Items of fewer than seven words are too short to tell from
-    chance and are never found; so are NULL and empty texts.  Repeated items each count.
-    Extra columns are ignored.
+    with its best place.  With a ``min_overlap`` of ``MIN_OVERLAP`` or more no such pair is
+    missed.  Items of up to four words are found as exact copies; leave out those that
+    are everyday phrases.  NULL and empty texts are never found.  Repeated items each
+    count.  Extra columns are ignored.
 
     Benchmarks are small next to a corpus.  Their seeds are broadcast when counted to be
     at most ``BROADCAST_SEEDS`` (some 50 MB); larger ones are joined by a shuffle.
     """
     items = stored(benchmark.select("item_id", words(F.col("text")).alias("tokens")), "benchmark-words")
-    seeds = stored(_seeds(items, "item_id").withColumnRenamed("start", "item_start").distinct(), "benchmark-seeds")
+    sizes = [r[0] for r in items.select(F.size("tokens")).distinct().collect()]
+    masks = [k for k, (_, least, most) in enumerate(MASKS) if any(least <= n <= most for n in sizes)] or [0]
+    fitting = [items.where(F.size("tokens").between(MASKS[k][1], MASKS[k][2])) for k in masks]
+    seeds = reduce(DataFrame.unionByName, [_seeds(rows, k, "item_id") for k, rows in zip(masks, fitting)])
+    seeds = stored(seeds.withColumnRenamed("start", "item_start").distinct(), "benchmark-seeds")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     tokens = docs.select("doc_id", words(F.col("text")).alias("tokens"))
-    places = (_seeds(tokens, "doc_id").join(seeds, "hash")
+    places = (reduce(DataFrame.unionByName, [_seeds(tokens, k, "doc_id") for k in masks]).join(seeds, "hash")
               .select("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("start_word")).distinct())
     places = stored(places.join(items.withColumnRenamed("tokens", "item"), "item_id"), "seed-hits")
     here = F.slice("tokens", F.greatest("start_word", F.lit(0)) + 1, F.size("item") + F.least("start_word", F.lit(0)))

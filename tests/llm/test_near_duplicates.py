@@ -6,6 +6,7 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import xxhash
 from pyspark.sql import functions as F
@@ -116,3 +117,19 @@ def test_benchmark_items_are_found_despite_replaced_words(spark):
            decontamination.benchmark_overlaps(_docs(spark, texts), bench).collect()}
     assert got == {(0, 1): (50, 30), (1, 1): (0, 24), (6, 1): (0, 30), (6, 2): (30, 25), (7, 1): (-3, 27)}
     assert decontamination.benchmark_overlaps(_docs(spark, texts), bench.limit(0)).count() == 0
+
+
+def test_masks_leave_no_pattern_of_replaced_words_out():
+    for size in range(1, 26):
+        masks = [mask for mask, least, most in decontamination.MASKS if least <= size <= most]
+        seeds = [{start + k for k in mask} for mask in masks for start in range(size - max(mask))]
+        assert all(any(seed.isdisjoint(replaced) for seed in seeds) for replaced in combinations(range(size), size // 5))
+
+
+def test_short_benchmark_items_are_found(spark):
+    items = [_text(40 + size, size) for size in range(1, 12)]
+    replaced = [[w if k != len(item) // 2 or len(item) < 5 else "zz" for k, w in enumerate(item)] for item in items]
+    texts = [" ".join(["yy", *item, "yy"]) for item in replaced]
+    bench = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.start_word for r in decontamination.benchmark_overlaps(_docs(spark, texts), bench).collect()}
+    assert got == {(k, k): 1 for k in range(len(items))}
