@@ -57,7 +57,7 @@ class Lexicon:
         # One edit leaves a start or an end of nearly half the term as it is.
         self.starts, self.ends = set(), set()
         for term in self.weights:
-            if len(term) >= FUZZY_FROM and not self.starts_with_stem(term):
+            if len(term) >= FUZZY_FROM and not term.endswith("*"):
                 half = (len(term) - 1) // 2
                 for length in range(len(term) - 1, len(term) + 2):
                     self.starts.add((length, term[:half]))

@@ -93,6 +93,12 @@ def test_toxicity_finds_misspellings_and_spares_quotations():
     assert toxicity.fit([]).score("x") < 0.7
 
 
+def test_terms_with_a_stem_are_found_when_their_start_is_misspelled():
+    model = toxicity.Lexicon({"gruntwort": 3.0, "gruntling": 2.0, "grunt*": 2.5})  # made-up terms
+    assert model.match("gurntwort") == (3.0, False) and model.match("grntling") == (2.0, False)
+    assert model.match("gruntwrot") == (2.5, True) and model.match("gurntxxxx") is None
+
+
 def test_held_out_documents_score_well(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     lexicon = toxicity.learn_lexicon(docs, labels)
