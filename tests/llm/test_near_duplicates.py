@@ -11,6 +11,7 @@ from itertools import combinations
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from postpulse.llm import decontamination, fingerprints, line_dedup, simhash
 from postpulse.llm.components import connected_components
 
@@ -56,6 +57,12 @@ def test_simhash_groups_match_all_pairs(spark):
     assert simhash.near_duplicates(_docs(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_documents_without_id_are_no_near_duplicates(spark):
+    rows = [(1, "same text here"), (2, "same text here"), (None, "another text of its own"), (3, "third words")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.text for r in kept) == ["another text of its own", "same text here", "third words"]
+
+
 def test_bits_apart_up_to_the_limit_are_linked(spark):
     flips = [0, 0b111, 1 << 63 | 1 << 32 | 1, 0b1111 << 20, 0b11 << 31]
     rows = spark.createDataFrame([(f - (1 << 64) if f >> 63 else f,) for f in flips], "fingerprint long")
