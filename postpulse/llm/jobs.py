@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import decontamination, html_text, line_dedup, sharding, simhash, toxicity, warc
+from postpulse.llm import (
+    decontamination, fill_middle, html_text, line_dedup, sharding, simhash, substring_dedup, toxicity, warc, whitening,
+)
 from postpulse.llm.bpe import Codec
 from postpulse.sources.tables import read_table
 
@@ -62,3 +64,19 @@ def tokenize_documents(spark: SparkSession, tables: str) -> DataFrame:
     return tokens.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
                          F.sha2("token_ids", 256).alias("ids_sha256"),
                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def remove_repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that stand anywhere else too."""
+    kept = substring_dedup.remove_repeats(read_table(spark, tables, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable embedding projected on the 32 strongest components, with unit variance."""
+    return whitening.whiten_embeddings(read_table(spark, tables, "embeddings"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document in its fill-in-the-middle form, as digests of the output and of the text restored from it."""
+    return fill_middle.fill_in_middle(read_table(spark, tables, "documents"))
