@@ -16,14 +16,16 @@ Only where one anchor has different surroundings are the suffixes indexed one by
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.storage import stored
+from postpulse.session import new_work_dir
 
 MATCH = 200
 ANCHOR = 128
@@ -129,53 +131,71 @@ def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class SuffixIndex:
     """Sorted arrays of suffix fingerprints, in levels whose sizes double.
 
-    An array has each fingerprint (anchor, print) once.  Levels of equal size are merged when the
-    next batch arrives, so b batches are held in about log2(b) levels.
+    An array has each fingerprint (anchor, print) once and is a table bucketed and sorted by it, so
+    that scanning a new array against a level, and merging two levels, moves no rows between tasks.
+    Levels of equal size are merged when the next batch arrives, so b batches are held in about
+    log2(b) levels.  :meth:`drop` removes the tables.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[tuple[int, DataFrame]] = []
+        self.tables: list[str] = []
+
+    def _stored(self, array: DataFrame) -> DataFrame:
+        name = f"suffix_array_{uuid.uuid4().hex}"
+        (array.write.bucketBy(self.buckets, *KEY).sortBy(*KEY).option("path", new_work_dir(self.spark, "suffix-array"))
+         .format("parquet").saveAsTable(name))
+        self.tables.append(name)
+        return self.spark.table(name)
 
     def _merge_equal_levels(self) -> None:
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, newer), (_, older) = self.levels.pop(), self.levels.pop()
-            merged = newer.unionByName(older).distinct().sortWithinPartitions(*KEY)
-            self.levels.append((2 * size, stored(merged, "suffix-level")))
+            self.levels.append((2 * size, self._stored(newer.join(older, KEY, "full_outer").select(*KEY))))
 
     def add(self, suffixes: DataFrame) -> DataFrame:
         """Index a batch and return the fingerprints (anchor, print) in it that are not alone, here or in a level."""
         self._merge_equal_levels()
-        array = stored(suffixes.groupBy(*KEY).agg((F.count(F.lit(1)) > 1).alias("again")).sortWithinPartitions(*KEY), "suffix-array")
+        array = self._stored(suffixes.groupBy(*KEY).agg((F.count(F.lit(1)) > 1).alias("again")))
         found = array.where("again").select(*KEY)
         for _, level in self.levels:
             found = found.unionByName(array.join(level, KEY, "left_semi").select(*KEY))
         self.levels.append((1, array.select(*KEY)))
         return found
 
+    def drop(self) -> None:
+        for name in self.tables:
+            self.spark.sql(f"DROP TABLE {name}")
+
 
 def matching_suffixes(suffixes: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Fingerprints (anchor, print) that ``suffixes`` (doc, place, anchor, print) has more than once."""
-    index = SuffixIndex()
-    found = [index.add(suffixes.where(F.pmod("doc", F.lit(batches)) == k)) for k in range(batches)]
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionByName(more)
-    return result.distinct()
+    index = SuffixIndex(suffixes.sparkSession)
+    found = index.add(suffixes.where(F.pmod("doc", F.lit(batches)) == 0))
+    for k in range(1, batches):
+        found = found.unionByName(index.add(suffixes.where(F.pmod("doc", F.lit(batches)) == k)))
+    matches = stored(found.distinct(), "matches")
+    index.drop()
+    return matches
 
 
 def repeated_places(texts: DataFrame) -> DataFrame:
     """(doc, places): where suffixes of ``texts`` (doc, text as binary) match others, as start * 256 + number."""
     sampled = stored(texts.mapInArrow(_sample, "doc long, place array<long>, anchor array<long>, print array<long>"), "suffix-blocks")
-    again = sampled.select(F.explode("anchor").alias("anchor")).groupBy("anchor").count().where("count > 1").select("anchor")
-    blocks = stored(sampled.select("doc", F.inline(F.arrays_zip("place", *KEY))).join(again, "anchor"), "repeated-anchors")
-    contexts = blocks.groupBy(*KEY).agg(F.min(F.struct("doc", "place")).alias("one"))
+    # Stored apart from the join, so that the join can split an anchor that many documents have.
+    again = stored(sampled.select(F.explode("anchor").alias("anchor")).groupBy("anchor").count().where("count > 1").select("anchor"),
+                   "repeated-anchors")
+    blocks = stored(sampled.select("doc", F.inline(F.arrays_zip("place", *KEY))).join(again, "anchor").select("doc", "place", *KEY),
+                    "repeated-blocks")
+    contexts = blocks.groupBy(*KEY).agg(F.first("doc").alias("doc"), F.first("place").alias("place"))  # of any one block
     mixed = contexts.groupBy("anchor").count().where("count > 1").select("anchor")
-    to_open = (contexts.join(mixed, "anchor").groupBy(F.col("one.doc").alias("doc"))
-               .agg(F.collect_list(F.struct("one.place", "anchor")).alias("blocks")))
-    opened = texts.join(to_open, "doc").select("doc", "text", "blocks").mapInArrow(
-        _open, "doc long, place long, anchor long, print long")
-    suffixes = stored(blocks.select("doc", "place", *KEY).unionByName(opened), "suffixes")
-    found = suffixes.join(stored(matching_suffixes(suffixes), "matches"), KEY, "left_semi")
+    to_open = contexts.join(mixed, "anchor").groupBy("doc").agg(F.collect_list(F.struct("place", "anchor")).alias("blocks"))
+    opened = stored(texts.join(to_open, "doc").select("doc", "text", "blocks").mapInArrow(
+        _open, "doc long, place long, anchor long, print long"), "single-suffixes")
+    suffixes = blocks.unionByName(opened)
+    found = suffixes.join(matching_suffixes(suffixes), KEY, "left_semi")
     return found.groupBy("doc").agg(F.collect_set("place").alias("places"))
 
 
