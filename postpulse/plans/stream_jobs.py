@@ -21,9 +21,10 @@ from postpulse.functions.times import MINUTE_US, micros
 from postpulse.operators import reports
 from postpulse.plans.event_reports import dashboard_lines
 from postpulse.session import use_utc
-from postpulse.sources.stores import BatchLog, EventTable, SummaryTable
+from postpulse.sources.stores import BatchLog, BatchRows, EventTable, SummaryTable
 from postpulse.sources.tables import table_path
 from postpulse.sources.topic import read_messages
+from postpulse.streaming import copies, folds
 from postpulse.streaming import queries as streams
 
 RUN_TO_END = {"availableNow": True}
@@ -236,3 +237,38 @@ def ingest_posts_from_files(spark: SparkSession, landing: str, work: str, **sour
                                  RUN_TO_END, BatchLog(f"{work}/batch_log"))
     streams.await_all([query])
     return table.read(spark)
+
+
+def ingest_unique_posts(spark: SparkSession, topic: str, work: str, **source: str) -> DataFrame:
+    """An event table that holds each topic post once, without the copies producers sent again."""
+    table = EventTable(f"{work}/unique_events")
+    query = copies.start_unique_events(_topic(spark, topic, **source), table, f"{work}/checkpoints/unique_events",
+                                       RUN_TO_END, BatchLog(f"{work}/batch_log"))
+    streams.await_all([query])
+    return table.read(spark)
+
+
+def retry_pairs_stream(spark: SparkSession, topic: str, work: str, **source: str) -> DataFrame:
+    """Every producer retry beside the first delivery of its post, and first deliveries without retry."""
+    table, checkpoint = BatchRows(f"{work}/retry_pairs"), f"{work}/checkpoints/retry_pairs"
+    streams.await_all([copies.start_retry_pairs(_topic(spark, topic, **source), table, checkpoint, RUN_TO_END)])
+    waiting = copies.waiting_deliveries(spark, checkpoint)
+    pairs = table.read(spark, waiting.schema).unionByName(waiting)
+    return pairs.select("id", "first_partition", "first_offset", F.timestamp_micros("first_us").alias("first_time"),
+                        "retry_partition", "retry_offset", F.timestamp_micros("retry_us").alias("retry_time"),
+                        (F.col("retry_us") - F.col("first_us")).alias("delay_us"))
+
+
+def community_sessions_stream(spark: SparkSession, topic: str, work: str, **source: str) -> DataFrame:
+    """Each community's runs of posts with their start, end and number of posts, kept live from the topic."""
+    table = folds.SessionTable(f"{work}/sessions")
+    streams.await_all([folds.start_sessions(_topic(spark, topic, **source), table, f"{work}/checkpoints/sessions", RUN_TO_END)])
+    return table.read(spark)
+
+
+def complete_summary_stream(spark: SparkSession, topic: str, work: str, **source: str) -> DataFrame:
+    """Posts per minute and community, late ones included, with the number of late ones."""
+    table = folds.CompleteSummary(f"{work}/complete_summary")
+    streams.await_all([folds.start_complete_summary(_topic(spark, topic, **source), table, f"{work}/checkpoints/complete_summary",
+                                                    RUN_TO_END)])
+    return table.read(spark)

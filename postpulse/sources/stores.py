@@ -70,6 +70,48 @@ class EventTable:
         return _union(parts)
 
 
+class BatchRows:
+    """Append-only rows of one stream, a folder per micro-batch."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def append(self, batch_df: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch; running the same batch again replaces its rows."""
+        batch_df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        return _read_batches(spark, self.path, StructType(list(schema.fields))).select(*schema.fieldNames())
+
+
+class LatestState:
+    """What a stream carries from one micro-batch to the next, in two folders written in turn.
+
+    A batch reads what the batch before left and overwrites the older folder, so it can run again
+    after a failure and old states don't pile up.
+    """
+
+    def __init__(self, path: str, schema: StructType):
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The state that batch ``batch_id`` starts from; empty for the first one."""
+        if batch_id == 0:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(f"{self.path}/turn={(batch_id - 1) % 2}")
+
+    def save(self, state: DataFrame, batch_id: int) -> None:
+        (state.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .parquet(f"{self.path}/turn={batch_id % 2}"))
+
+    def newest(self, spark: SparkSession) -> DataFrame:
+        """The state after the last batch that left any row."""
+        both = _read_batches(spark, self.path, StructType([*self.schema.fields, StructField("batch_id", LongType())]))
+        last = both.agg(F.max("batch_id")).first()[0]
+        return both.where(F.col("batch_id") == F.lit(last)).select(*self.schema.fieldNames())
+
+
 class SummaryTable:
     """Per-minute counts: a base dataset and a log of the totals each micro-batch emitted.
 

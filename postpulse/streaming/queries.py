@@ -30,7 +30,7 @@ def summary_counts(messages: DataFrame, watermark: str = "2 minutes") -> DataFra
     return window_counts(timed_posts(messages), watermark=watermark)
 
 
-def _counted(write: Callable[[DataFrame, int], None], name: str,
+def counted(write: Callable[[DataFrame, int], None], name: str,
              log: BatchLog | None) -> Callable[[DataFrame, int], None]:
     """Wrap a batch writer so the batch's row count is observed during the write and logged."""
     def run(batch_df: DataFrame, batch_id: int) -> None:
@@ -43,6 +43,9 @@ def _counted(write: Callable[[DataFrame, int], None], name: str,
 
 POLL_SECONDS = 0.1
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Custom state needs this store, whatever the session uses for other queries.
+CUSTOM_STATE = {"spark.sql.streaming.stateStore.providerClass":
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 _state_partitions: int | None = None
 
 
@@ -56,8 +59,10 @@ def set_state_partitions(partitions: int | None) -> None:
     _state_partitions = partitions
 
 
-def _start(frame: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-           trigger: dict | None, output_mode: str, name: str | None, *stores: str | None) -> StreamingQuery:
+def start_stream(frame: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
+                 trigger: dict | None, output_mode: str, name: str | None, *stores: str | None,
+                 settings: dict[str, str] | None = None) -> StreamingQuery:
+    """Start ``frame`` into ``sink``, which fills ``stores``; ``settings`` hold for this query only."""
     for store in filter(None, stores):
         claim(frame.sparkSession, store, checkpoint)
     writer = (frame.writeStream.outputMode(output_mode).foreachBatch(sink)
@@ -66,17 +71,19 @@ def _start(frame: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint:
         writer = writer.queryName(name)
     if trigger:
         writer = writer.trigger(**trigger)
-    if _state_partitions is None:
-        return writer.start()
-    # A started query runs on a copy of the session's settings taken at start, so the
-    # partition count applies to this query only.
+    own = dict(settings or {})
+    if _state_partitions is not None:
+        own[SHUFFLE_PARTITIONS] = str(_state_partitions)
+    # A started query runs on a copy of the session's settings taken at start.
     spark = frame.sparkSession
-    kept = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(_state_partitions))
+    kept = {key: spark.conf.get(key) for key in own}
+    for key, value in own.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, kept)
+        for key, value in kept.items():
+            spark.conf.set(key, value)
 
 
 def start_events(messages: DataFrame, table: EventTable, checkpoint: str, trigger: dict | None = None,
@@ -88,7 +95,7 @@ def start_events(messages: DataFrame, table: EventTable, checkpoint: str, trigge
     batch, so a restart resumes where the last run stopped.
     """
     enriched = enrich(parse_posts(messages))
-    return _start(enriched, _counted(table.append, name, log), checkpoint, trigger, "append", name,
+    return start_stream(enriched, counted(table.append, name, log), checkpoint, trigger, "append", name,
                   getattr(table, "path", None), log and f"{log.path}/{name}")
 
 
@@ -102,7 +109,7 @@ def start_summary(messages: DataFrame, table: SummaryTable, checkpoint: str, tri
     the state and drops rows whose window already closed.
     """
     counts = summary_counts(messages, watermark)
-    return _start(counts, _counted(table.record, name, log), checkpoint, trigger, "update", name,
+    return start_stream(counts, counted(table.record, name, log), checkpoint, trigger, "update", name,
                   getattr(table, "path", None), log and f"{log.path}/{name}")
 
 
@@ -124,7 +131,7 @@ def start_live_activity(messages: DataFrame, path: str, checkpoint: str, trigger
     """
     posts = timed_posts(messages).where(F.col("event_timestamp").isNotNull())
     counts = posts.groupBy("subreddit").agg(F.count(F.lit(1)).alias("event_count"))
-    return _start(counts, activity_store(path).record, checkpoint, trigger, "update", name, path)
+    return start_stream(counts, activity_store(path).record, checkpoint, trigger, "update", name, path)
 
 
 def live_activity(spark: SparkSession, path: str) -> DataFrame:
@@ -157,7 +164,7 @@ def start_keyword_trend(messages: DataFrame, path: str, checkpoint: str, trigger
                    *[F.sum(f"mentions_{w}").cast("long").alias(f"{w}_posts") for w in ("kafka", "spark", "python")])
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       *KEYWORD_TREND_VALUES[1:]))
-    return _start(counts, keyword_trend_store(path).record, checkpoint, trigger, "update", name, path)
+    return start_stream(counts, keyword_trend_store(path).record, checkpoint, trigger, "update", name, path)
 
 
 def keyword_trend(spark: SparkSession, path: str) -> DataFrame:
@@ -222,7 +229,7 @@ def start_heavy_hitters(messages: DataFrame, tracker: HeavyHitters, checkpoint:
                         trigger: dict | None = None, name: str = "heavy_hitters") -> StreamingQuery:
     """Track the heaviest communities among time-stamped posts with at most ``k`` counters."""
     posts = timed_posts(messages).where(F.col("event_timestamp").isNotNull()).select("subreddit")
-    return _start(posts, tracker.fold, checkpoint, trigger, "append", name, tracker.path)
+    return start_stream(posts, tracker.fold, checkpoint, trigger, "append", name, tracker.path)
 
 
 def start_two_sinks(messages: DataFrame, events: EventTable, summary: SummaryTable, checkpoint: str,
