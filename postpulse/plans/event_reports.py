@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.times import mean_one_decimal
-from postpulse.operators import audits, reports, sketches
+from postpulse.operators import audits, reports, sketches, trends
 from postpulse.operators.windows import window_counts
 from postpulse.plans.common import open_tables, output_dir, write_and_read
 from postpulse.schema import EVENT_COLUMNS
@@ -188,3 +188,32 @@ def event_table_compaction(spark: SparkSession, tables: str) -> DataFrame:
     target = f"{output_dir(spark, 'events-compacted')}/events"
     audits.compacted(_events(spark, tables)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def previous_community_post(spark: SparkSession, tables: str) -> DataFrame:
+    """Each post with the newest earlier post of its community and the silence between them."""
+    return trends.previous_posts(_events(spark, tables))
+
+
+def activity_subtotals(spark: SparkSession, tables: str) -> DataFrame:
+    """Posts by day, community and size class with every subtotal and the grand total."""
+    return trends.activity_subtotals(_events(spark, tables))
+
+
+def active_communities_rolling(spark: SparkSession, tables: str) -> DataFrame:
+    """Hour by hour, exact numbers of communities and posts in the last hour, day and week."""
+    return trends.rolling_reach(_events(spark, tables))
+
+
+def vocabulary_shift(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each community's daily vocabulary is new against the week before.
+
+    The daily vocabularies are stored as sketches first, and only those are compared.
+    """
+    stored = write_and_read(spark, trends.daily_vocabularies(_events(spark, tables)), f"{output_dir(spark, 'vocabularies')}/days")
+    return trends.vocabulary_shift(stored)
+
+
+def burst_intervals(spark: SparkSession, tables: str) -> DataFrame:
+    """When each community's bursts of posts began and ended, and how strong they were."""
+    return trends.burst_intervals(_events(spark, tables))
