@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.storage import stored
+from postpulse.llm.storage import discard, remove_folder, stored
 from postpulse.session import new_work_dir
 
 MATCH = 200
@@ -141,13 +141,12 @@ class SuffixIndex:
         self.spark = spark
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[tuple[int, DataFrame]] = []
-        self.tables: list[str] = []
+        self.tables: dict[str, str] = {}
 
     def _stored(self, array: DataFrame) -> DataFrame:
         name = f"suffix_array_{uuid.uuid4().hex}"
-        (array.write.bucketBy(self.buckets, *KEY).sortBy(*KEY).option("path", new_work_dir(self.spark, "suffix-array"))
-         .format("parquet").saveAsTable(name))
-        self.tables.append(name)
+        self.tables[name] = new_work_dir(self.spark, "suffix-array")
+        array.write.bucketBy(self.buckets, *KEY).sortBy(*KEY).option("path", self.tables[name]).format("parquet").saveAsTable(name)
         return self.spark.table(name)
 
     def _merge_equal_levels(self) -> None:
@@ -166,8 +165,10 @@ class SuffixIndex:
         return found
 
     def drop(self) -> None:
-        for name in self.tables:
+        """Remove the tables; what :meth:`add` returned must be stored by then."""
+        for name, path in self.tables.items():
             self.spark.sql(f"DROP TABLE {name}")
+            remove_folder(self.spark, path)
 
 
 def matching_suffixes(suffixes: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -189,14 +190,17 @@ def repeated_places(texts: DataFrame) -> DataFrame:
                    "repeated-anchors")
     blocks = stored(sampled.select("doc", F.inline(F.arrays_zip("place", *KEY))).join(again, "anchor").select("doc", "place", *KEY),
                     "repeated-blocks")
+    discard(sampled, again)
     contexts = blocks.groupBy(*KEY).agg(F.first("doc").alias("doc"), F.first("place").alias("place"))  # of any one block
     mixed = contexts.groupBy("anchor").count().where("count > 1").select("anchor")
     to_open = contexts.join(mixed, "anchor").groupBy("doc").agg(F.collect_list(F.struct("place", "anchor")).alias("blocks"))
     opened = stored(texts.join(to_open, "doc").select("doc", "text", "blocks").mapInArrow(
         _open, "doc long, place long, anchor long, print long"), "single-suffixes")
     suffixes = blocks.unionByName(opened)
-    found = suffixes.join(matching_suffixes(suffixes), KEY, "left_semi")
-    return found.groupBy("doc").agg(F.collect_set("place").alias("places"))
+    matches = matching_suffixes(suffixes)
+    found = stored(suffixes.join(matches, KEY, "left_semi").groupBy("doc").agg(F.collect_set("place").alias("places")), "matching-places")
+    discard(blocks, opened, matches)
+    return found
 
 
 def _cut(columns: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
