@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.storage import stored
+from postpulse.llm.storage import discard, stored
 
 MIN_WORDS = 30
 LINE = r"[^.!?\n]*(?:[.!?\n]+[ \t\r\n]*|$)"
@@ -68,6 +68,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     firsts = stored(firsts, "first-holders")  # apart from the join, so that it can split a run that many documents hold
     places = held.select("doc_id", F.inline(F.arrays_zip("runs", "starts", "lengths")).alias("run", "start", "length"))
     shared = stored(places.join(firsts, "run").where("earlier_id < doc_id").drop("run"), "shared-runs")
+    discard(held, firsts)
     lines = F.transform(F.collect_set(F.struct("start", "length")), lambda run: F.sequence(run.start, run.start + run.length - 1))
     return shared.groupBy("doc_id").agg(F.array_distinct(F.flatten(lines)).alias("lines"),
                                         F.sort_array(F.collect_set("earlier_id")).alias("earlier_ids"))

@@ -140,3 +140,26 @@ def test_short_benchmark_items_are_found(spark):
     bench = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.start_word for r in decontamination.benchmark_overlaps(_docs(spark, texts), bench).collect()}
     assert got == {(k, k): 1 for k in range(len(items))}
+
+
+def test_random_replacements_match_a_search_of_every_place(spark):
+    pick = random.Random(9)
+    items = [_text(60 + k, pick.randint(8, 45)) for k in range(12)]
+    texts = []
+    for k in range(60):
+        item = list(pick.choice(items))
+        for at in pick.sample(range(len(item)), int(len(item) * pick.choice([0, .1, .2, .2, .25]))):
+            item[at] = "zz"
+        texts.append(_text(200 + k, pick.randint(0, 9)) + item[pick.choice([0, 0, 1, 3]):] + _text(300 + k, pick.randint(0, 9)))
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            best = max(sum(0 <= s + k < len(text) and text[s + k] == w for k, w in enumerate(item)) for s in range(-len(item), len(text)))
+            if best >= .8 * len(item):
+                expected[d, i] = best
+    bench = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    docs = _docs(spark, [" ".join(t) for t in texts])
+    got = {(r.doc_id, r.item_id): r.matched_words for r in decontamination.benchmark_overlaps(docs, bench).collect()}
+    assert got == expected and len(got) > 20
+    longest = decontamination.benchmark_overlaps(docs, bench, min_words=30).select("item_id").distinct().collect()
+    assert {r.item_id for r in longest} == {i for _, i in expected if len(items[i]) >= 30}
