@@ -16,6 +16,9 @@ from postpulse.llm.storage import stored
 from postpulse.sources.tables import read_table
 
 
+SHORTEST_ITEM = 8  # words; shorter benchmark items are everyday phrases that many clean documents hold
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     lexicon = toxicity.learn_lexicon(docs, read_table(spark, tables, "labels"))
@@ -34,8 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = decontamination.benchmark_overlaps(docs, read_table(spark, tables, "benchmark"))
+    """Documents that hold no benchmark item of ``SHORTEST_ITEM`` words or more."""
+    leaks = decontamination.benchmark_overlaps(docs, read_table(spark, tables, "benchmark"), min_words=SHORTEST_ITEM)
     return docs.join(leaks, "doc_id", "left_anti")
 
 
