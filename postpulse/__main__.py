@@ -21,7 +21,7 @@ def batch_jobs() -> dict:
     for module in (event_reports, topic_jobs, summary_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") \
-                    and list(inspect.signature(fn).parameters) == ["spark", "tables"]:
+                    and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables"]:
                 jobs[name] = fn
     return jobs
 

@@ -57,12 +57,16 @@ def merge_summary(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def compact_summary(summary: DataFrame) -> DataFrame:
-    """One row per key: the largest count among its rows, window_end = start + 1 minute."""
+    """One row per key: the largest count among its rows, window_end = start + 1 minute.
+
+    A ``last_batch_id`` column, if there is one, keeps the newest batch of the key.
+    """
+    merged = [F.max("last_batch_id").alias("last_batch_id")] if "last_batch_id" in summary.columns else []
     return (summary.groupBy("window_start", "subreddit")
-            .agg(F.max("event_count").alias("event_count"))
+            .agg(F.max("event_count").alias("event_count"), *merged)
             .select("window_start",
                     F.timestamp_micros(micros(F.col("window_start")) + F.lit(MINUTE_US)).alias("window_end"),
-                    "subreddit", "event_count"))
+                    "subreddit", "event_count", *(["last_batch_id"] if merged else [])))
 
 
 def busiest_windows(summary: DataFrame, n: int = 20) -> DataFrame:

@@ -16,36 +16,45 @@ def resolve_summary_updates(spark: SparkSession, tables: str) -> DataFrame:
     return summary.resolve_updates(open_tables(spark, tables, "summary_updates"))
 
 
-def merge_summary_updates(spark: SparkSession, tables: str) -> DataFrame:
+def merge_summary_updates(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """The summary table after merging the pending update log, newest batch winning per key.
 
-    The stored summary is loaded once into a day-partitioned table; the merge then
-    rewrites only the days the log touches and skips keys already holding as new a
-    batch, so running it again changes nothing.
+    ``target`` is the folder of a lasting summary table, filled from the stored summary on its first
+    use; without it the job starts a new table.  A merge rewrites only the days the log
+    touches and skips keys already holding as new a batch, so running it again changes nothing.
     """
-    table = DailySummaryTable(f"{output_dir(spark, 'summary-merge')}/summary")
-    table.load(open_tables(spark, tables, "window_summary"))
-    table.merge(open_tables(spark, tables, "summary_updates"))
+    table = DailySummaryTable(target or f"{output_dir(spark, 'summary-merge')}/summary")
+    updates = open_tables(spark, tables, "summary_updates")
+    if not target or not table.exists(spark):
+        table.load(open_tables(spark, tables, "window_summary"))
+    table.merge(updates)
     return table.read(spark)
 
 
-def summary_compaction(spark: SparkSession, tables: str) -> DataFrame:
-    """The summary collapsed to one row per key, written as the new day-partitioned summary table."""
-    table = DailySummaryTable(f"{output_dir(spark, 'summary-compact')}/summary")
-    table.load(summary.compact_summary(open_tables(spark, tables, "window_summary")))
+def _rewritten(spark: SparkSession, tables: str, target: str | None, name: str, more: DataFrame | None = None) -> DataFrame:
+    """The summary with the rows of ``more``, one row per key, in place at ``target`` or as a new table."""
+    table = DailySummaryTable(target or f"{output_dir(spark, name)}/summary")
+    lasting = bool(target) and table.exists(spark)
+    rows = table.stored(spark) if lasting else open_tables(spark, tables, "window_summary")
+    if more is not None:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    (table.replace if lasting else table.load)(summary.compact_summary(rows))
     return table.read(spark)
 
 
-def repair_summary(spark: SparkSession, tables: str) -> DataFrame:
+def summary_compaction(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """The summary collapsed to one row per key, in place at ``target`` or written as a new table."""
+    return _rewritten(spark, tables, target, "summary-compact")
+
+
+def repair_summary(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """The summary after an outage: missing windows added and too low counts raised, from the event table.
 
     Each key keeps the larger of its stored count and a recount, in one row, so a second
-    repair changes nothing.  The result is written as the new day-partitioned summary table.
+    repair changes nothing.  A lasting table at ``target`` is repaired in place.
     """
     recount = window_counts(open_tables(spark, tables, "post_events"))
-    table = DailySummaryTable(f"{output_dir(spark, 'summary-repair')}/summary")
-    table.load(summary.compact_summary(open_tables(spark, tables, "window_summary").unionByName(recount)))
-    return table.read(spark)
+    return _rewritten(spark, tables, target, "summary-repair", recount)
 
 
 def busiest_windows(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.summary import resolve_updates
 from postpulse.schema import EVENT_COLUMNS, SUMMARY_COLUMNS
+from postpulse.sources.ownership import checkpoint_name, refuse
+
+OWNER = -1  # the ledger's batch id of the row that names the checkpoint filling the table
 
 
 class JdbcTarget:
@@ -61,6 +64,20 @@ class JdbcTarget:
         conn.createStatement().execute(
             f"CREATE TABLE {self.ledger} (stream VARCHAR(200) NOT NULL, batch_id BIGINT NOT NULL)")
 
+    def claim(self, spark: SparkSession, checkpoint: str) -> None:
+        """Let ``checkpoint`` fill the table; fails if another one does, whose batch ids the ledger holds."""
+        name = checkpoint_name(spark, checkpoint)
+        conn = self._connection(spark)
+        try:
+            self._ensure_ledger(conn)
+            owner = conn.createStatement().executeQuery(f"SELECT stream FROM {self.ledger} WHERE batch_id = {OWNER}")
+            if not owner.next():
+                conn.createStatement().execute(f"INSERT INTO {self.ledger} (stream, batch_id) VALUES ('{name}', {OWNER})")
+            elif owner.getString(1) != name:
+                refuse(self.table, checkpoint)
+        finally:
+            conn.close()
+
     def _applied(self, conn, stream: str, batch_id: int, or_later: bool) -> bool:
         found = ">=" if or_later else "="
         stmt = conn.prepareStatement(f"SELECT 1 FROM {self.ledger} WHERE stream = ? AND batch_id {found} ?")

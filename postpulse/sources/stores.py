@@ -228,6 +228,21 @@ class DailySummaryTable:
         stored = summary.select(*SUMMARY_COLUMNS).withColumn("last_batch_id", F.lit(None).cast("long"))
         self._write(stored, "static")
 
+    def exists(self, spark: SparkSession) -> bool:
+        try:
+            spark.read.parquet(self.path)
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error):
+                raise
+            return False
+        return True
+
+    def replace(self, summary: DataFrame) -> None:
+        """Replace the table with rows derived from it; they are staged first, as for a merge."""
+        staged = new_work_dir(summary.sparkSession, "summary-rows")
+        summary.select(*SUMMARY_COLUMNS, "last_batch_id").write.parquet(staged)
+        self._write(summary.sparkSession.read.parquet(staged), "static")
+
     def merge(self, updates: DataFrame) -> None:
         """Merge an update log into the days it touches; other days are not read or written."""
         spark = updates.sparkSession
@@ -240,4 +255,8 @@ class DailySummaryTable:
         self._write(spark.read.parquet(staged), "dynamic")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select(*SUMMARY_COLUMNS)
+        return self.stored(spark).select(*SUMMARY_COLUMNS)
+
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """The table with ``last_batch_id``, the newest batch merged into each row."""
+        return spark.read.parquet(self.path).drop("day")

@@ -15,6 +15,7 @@ from postpulse.operators.enrich import enrich
 from postpulse.operators.parse import parse_posts
 from postpulse.operators.sketches import fold_heavy_hitters
 from postpulse.operators.windows import window_counts
+from postpulse.sources.jdbc import JdbcTarget
 from postpulse.sources.ownership import claim
 from postpulse.sources.stores import BatchLog, EventTable, LatestByKey, SummaryTable
 
@@ -60,11 +61,14 @@ def set_state_partitions(partitions: int | None) -> None:
 
 
 def start_stream(frame: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-                 trigger: dict | None, output_mode: str, name: str | None, *stores: str | None,
+                 trigger: dict | None, output_mode: str, name: str | None, *stores: str | JdbcTarget | None,
                  settings: dict[str, str] | None = None) -> StreamingQuery:
     """Start ``frame`` into ``sink``, which fills ``stores``; ``settings`` hold for this query only."""
     for store in filter(None, stores):
-        claim(frame.sparkSession, store, checkpoint)
+        if isinstance(store, JdbcTarget):
+            store.claim(frame.sparkSession, checkpoint)
+        else:
+            claim(frame.sparkSession, store, checkpoint)
     writer = (frame.writeStream.outputMode(output_mode).foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
     if name:
@@ -96,7 +100,7 @@ def start_events(messages: DataFrame, table: EventTable, checkpoint: str, trigge
     """
     enriched = enrich(parse_posts(messages))
     return start_stream(enriched, counted(table.append, name, log), checkpoint, trigger, "append", name,
-                  getattr(table, "path", None), log and f"{log.path}/{name}")
+                  getattr(table, "path", table), log and f"{log.path}/{name}")
 
 
 def start_summary(messages: DataFrame, table: SummaryTable, checkpoint: str, trigger: dict | None = None,
@@ -110,7 +114,7 @@ def start_summary(messages: DataFrame, table: SummaryTable, checkpoint: str, tri
     """
     counts = summary_counts(messages, watermark)
     return start_stream(counts, counted(table.record, name, log), checkpoint, trigger, "update", name,
-                  getattr(table, "path", None), log and f"{log.path}/{name}")
+                  getattr(table, "path", table), log and f"{log.path}/{name}")
 
 
 ACTIVITY_SCHEMA = StructType([StructField("subreddit", StringType(), True),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.audits import compacted
 from postpulse.operators.summary import freshness
-from postpulse.plans import event_reports
+from postpulse.plans import event_reports, summary_jobs
 from postpulse.sources.stores import DailySummaryTable
 from tests.compare import assert_same_rows, spark_rows
 
@@ -49,3 +49,23 @@ def test_freshness_full_outer_by_community(spark):
          ("new", dt.datetime(2024, 3, 1, 11, 0, tzinfo=utc))], "subreddit string, timestamp timestamp")
     got = {r.subreddit: r.lag_seconds for r in freshness(summary, arrivals).collect()}
     assert got == {"a": 120.0, None: 0.0, "gone": None, "new": None}
+
+
+def test_a_lasting_summary_is_merged_compacted_and_repaired_in_place(spark, data_root, scratch):
+    tables, target = f"{data_root}/odd", f"{scratch}/summary"
+    first = spark_rows(summary_jobs.merge_summary_updates(spark, tables, target))
+    assert_same_rows(first, spark_rows(summary_jobs.merge_summary_updates(spark, tables)))
+    merged = DailySummaryTable(target).stored(spark)
+    assert merged.where("last_batch_id IS NOT NULL").count() > 0
+    summary_jobs.merge_summary_updates(spark, tables, target)
+    assert_same_rows(spark_rows(DailySummaryTable(target).read(spark)), first)
+    compacted_rows = spark_rows(summary_jobs.summary_compaction(spark, tables, target))
+    largest = {}
+    for start, end, name, count in first:
+        largest[start, name] = max(count, largest.get((start, name), 0))
+    assert {(start, name): count for start, _, name, count in compacted_rows} == largest and len(compacted_rows) == len(largest)
+    summary_jobs.merge_summary_updates(spark, tables, target)  # applied batches stay applied after a rewrite
+    assert_same_rows(spark_rows(DailySummaryTable(target).read(spark)), compacted_rows)
+    repaired = spark_rows(summary_jobs.repair_summary(spark, tables, target))
+    assert len(repaired) > len(compacted_rows)
+    assert_same_rows(spark_rows(summary_jobs.repair_summary(spark, tables, target)), repaired)
