@@ -54,13 +54,23 @@ def fault(value: object, schema: dict, at: str = "arguments") -> str | None:
     return None
 
 
+def _no_number(name: str) -> None:
+    raise ValueError(f"{name} is no JSON")
+
+
 def checked(name: str | None, arguments: str | None, schemas: dict[str, dict]) -> tuple[str | None, str | None]:
-    """(canonical arguments, fault) of one call; arguments that are no JSON are kept as a JSON string."""
+    """(canonical arguments, fault) of one call.
+
+    Arguments that are no JSON, hold half a surrogate pair or are nested too deeply to be read are
+    kept as a JSON string.
+    """
     try:
-        value = json.loads(arguments or "")
-    except ValueError:
+        value = json.loads(arguments or "", parse_constant=_no_number)
+        text = canonical(value)
+        text.encode()
+        return text, fault(value, schemas[name]) if name in schemas else "unknown tool"
+    except (ValueError, RecursionError):
         return canonical(arguments), "arguments: not JSON"
-    return canonical(value), fault(value, schemas[name]) if name in schemas else "unknown tool"
 
 
 def steps(calls: DataFrame) -> DataFrame:
@@ -95,15 +105,16 @@ def format_conversations(messages: DataFrame, calls: DataFrame, results: DataFra
     ignored.  Sorted by turn, step, kind and call_id, the lines of a conversation are its
     transcript.  They stay rows, so a conversation of any length needs no single task.
 
-    Exactly repeated rows count once.  Of different calls with one identifier, the
-    earliest is kept.  ``fault`` says what is wrong: arguments that break the schema, a
+    Exactly repeated rows count once.  Of different calls with one identifier, the earliest is
+    linked to its result, and the later ones stay with a fault.  ``fault`` says what is wrong: arguments that break the schema, a
     call without result, a result without call (its turn is NULL), or calls in a circle
     (their step is NULL).  NULL texts and contents become JSON null.  Rows of ``calls`` or
     ``results`` without an identifier are linked to nothing.
     """
     key = ["conv_id", "call_id"]
     call = F.struct("turn", "name", "arguments")
-    calls = stored(calls.groupBy(*key).agg(F.min(call).alias("call")).select(*key, "call.*"), "calls")
+    calls = stored(calls.select(*key, "turn", "name", "arguments").distinct(), "calls")
+    firsts = stored(calls.dropna(subset=key).groupBy(*key).agg(F.min(call).alias("first")), "first-calls")
     results = results.select(*key, "content").distinct()
 
     @F.pandas_udf("arguments string, fault string")
@@ -117,18 +128,24 @@ def format_conversations(messages: DataFrame, calls: DataFrame, results: DataFra
                 return {"role": who, "content": text}
             if kind == "result":
                 return {"role": "tool", "tool_call_id": call_id, "content": text}
-            return {"role": "assistant", "tool_call": {"id": call_id, "name": who, "arguments": json.loads(text)}}
+            return {"role": "assistant", "tool_call": {"id": call_id, "name": who}}
+
+        def written(kind, who, call_id, text):
+            line = canonical(entry(kind, who, call_id, text))  # arguments are canonical already and come first by name
+            return line.replace('"tool_call":{', '"tool_call":{"arguments":' + text + ",", 1) if kind == "call" else line
         none = lambda v: None if pd.isna(v) else v
-        return pd.Series([canonical(entry(k, none(w), none(c), none(t))) for k, w, c, t in zip(kind, who, call_id, text)], dtype=object)
+        return pd.Series([written(k, none(w), none(c), none(t)) for k, w, c, t in zip(kind, who, call_id, text)], dtype=object)
 
-    order = calls.join(steps(calls), key, "left").withColumn("step", F.when(F.col("call_id").isNull(), 0).otherwise(F.col("step")))
+    order = (calls.join(firsts, key, "left").join(steps(firsts.select(*key, "first.*")), key, "left")
+             .withColumn("step", F.when(F.col("first").isNull(), 0).otherwise(F.col("step")))
+             .withColumn("again", F.col("first").isNotNull() & ~call.eqNullSafe(F.col("first"))))
     answered = results.select(*key).distinct().withColumn("answered", F.lit(True))
     made = (order.join(answered, key, "left").withColumn("checked", check.asNondeterministic()("name", "arguments"))
             .select("conv_id", "turn", "step", F.lit("call").alias("kind"), "call_id", F.col("name").alias("who"),
                     F.col("checked.arguments").alias("text"),
-                    F.coalesce("checked.fault", F.when(F.col("step").isNull(), "calls in a circle"),
+                    F.coalesce("checked.fault", F.when(F.col("again"), "identifier used before"), F.when(F.col("step").isNull(), "calls in a circle"),
                                F.when(F.col("answered").isNull(), "no result")).alias("fault")))
-    got = results.join(order.select(*key, "turn", "step", F.lit(True).alias("called")), key, "left").select(
+    got = results.join(order.where("NOT again").select(*key, "turn", "step", F.lit(True).alias("called")), key, "left").select(
         "conv_id", "turn", "step", F.lit("result").alias("kind"), "call_id", F.lit(None).cast("string").alias("who"),
         F.col("content").alias("text"), F.when(F.col("called").isNull(), "no call").alias("fault"))
     said = messages.select("conv_id", "turn", "role", "text").distinct().select(

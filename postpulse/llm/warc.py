@@ -10,6 +10,7 @@ rows Spark commits is ever read, so a lost executor costs a retry and no record.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import uuid
@@ -28,6 +29,7 @@ ARCHIVE_BYTES = 1 << 30
 GAP_BYTES = 64 << 10
 READ_BYTES = 16 << 20
 TASK_BYTES = 64 << 20
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = ("archive string, offset long, length long, record_id long, url string, "
          "payload_digest string, record_type string, refers_to long")
 RECORDS = ("record_id long, url string, record_type string, refers_to long, payload binary, "
@@ -38,13 +40,18 @@ def digest_of(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(record_id: int, url: str | None, digest: str, refers_to: int | None, payload: bytes) -> bytes:
-    """One WARC record, compressed by itself; a revisit has no payload of its own."""
+def record(record_id: int | None, url: str | None, digest: str, refers_to: int | None, payload: bytes, date: str) -> bytes:
+    """One WARC record, compressed by itself; a revisit has no payload of its own.
+
+    A record without id gets a random one, which :func:`read_records` reads back as none.
+    """
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:record:{record_id}>",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if record_id is None else f"<urn:record:{record_id}>",
+        "WARC-Date": date,
         "WARC-Target-URI": " ".join((url or "").split()),
         "WARC-Payload-Digest": f"sha1:{digest}",
+        "WARC-Profile": None if refers_to is None else SAME_PAYLOAD,
         "WARC-Refers-To": None if refers_to is None else f"<urn:record:{refers_to}>",
         "Content-Length": len(payload),
     }
@@ -60,7 +67,16 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _number(reference: str | None) -> int | None:
-    return int(reference.strip("<>").rpartition(":")[2]) if reference else None
+    scheme, _, number = (reference or "").strip("<>").rpartition(":")
+    return int(number) if scheme == "urn:record" else None
+
+
+def _frame(rows: list[tuple], columns: str) -> pd.DataFrame:
+    """Rows as a pandas frame whose whole numbers stay exact beside NULLs."""
+    names = [c.split() for c in columns.split(", ")]
+    values = list(zip(*rows)) if rows else [()] * len(names)
+    return pd.DataFrame({name: pd.array(v, dtype="Int64") if kind == "long" else pd.Series(v, dtype=object)
+                         for (name, kind), v in zip(names, values)})
 
 
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> DataFrame:
@@ -68,7 +84,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest
     ``page_id`` is stored as response and the others as revisits of it.  A NULL html is an
-    empty payload, a NULL url an empty one.  Equal pages are counted per digest, never
+    empty payload, a NULL url an empty one.  A page without id is a response.  Equal pages are counted per digest, never
     gathered.
     """
     pages = pages.select("page_id", "url", F.coalesce(F.encode("html", "UTF-8"), F.lit(b"")).alias("payload"))
@@ -77,7 +93,9 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
               .agg(F.max("page_id").alias("latest"), F.count("*").alias("copies")).where("copies > 1"))
     refers_to = F.when(F.col("latest") != F.col("page_id"), F.col("latest"))
     rows = pages.join(latest, "sha1", "left").select(
-        "page_id", "url", refers_to.alias("refers_to"), "sha1", F.when(refers_to.isNull(), F.col("payload")).alias("payload"))
+        F.col("page_id").cast("string"), "url", refers_to.cast("string").alias("refers_to"), "sha1", F.when(refers_to.isNull(), F.col("payload")).alias("payload"))
+
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -91,14 +109,13 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
                         out.close()
                     archive, offset = f"{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(f"{root}/{archive}", compression=None)
-                target = None if pd.isna(target) else int(target)
+                page_id, target = (None if pd.isna(v) else int(v) for v in (page_id, target))  # text until here: pandas rounds long ids
                 digest = base64.b32encode(bytes.fromhex(sha1)).decode()
-                data = record(page_id, url, digest, target, payload or b"")
+                data = record(page_id, url, digest, target, payload or b"", date)
                 out.write(data)
                 index.append((archive, offset, len(data), page_id, url, digest, "response" if target is None else "revisit", target))
                 offset += len(data)
-            frame = pd.DataFrame(index, columns=[c.split()[0] for c in INDEX.split(", ")])
-            yield frame.astype({"refers_to": "Int64"})
+            yield _frame(index, INDEX)
         if out:
             out.close()
 
@@ -109,8 +126,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 def read_records(index: DataFrame) -> DataFrame:
     """The records that the rows of ``index`` name, with payload, its size and its digest.
 
-    A revisit has no payload in its archive; its payload, size and digest columns are those
-    of an empty one, and ``refers_to`` names the record that holds the content.
+    A revisit has no payload in its archive, so its size is 0.  Its digest is that of the full
+    payload, which the record named by ``refers_to`` holds.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -123,9 +140,9 @@ def read_records(index: DataFrame) -> DataFrame:
                 for _, offset, length in span:
                     headers, payload = parse_record(data[offset - start:offset - start + length])
                     rows.append((_number(headers["WARC-Record-ID"]), headers["WARC-Target-URI"], headers["WARC-Type"],
-                                 _number(headers.get("WARC-Refers-To")), payload, len(payload), digest_of(payload)))
-                frame = pd.DataFrame(rows, columns=[c.split()[0] for c in RECORDS.split(", ")])
-                yield frame.astype({"refers_to": "Int64"})
+                                 _number(headers.get("WARC-Refers-To")), payload, len(payload),
+                                 digest_of(payload) if headers["WARC-Type"] == "response" else headers["WARC-Payload-Digest"].removeprefix("sha1:")))
+                yield _frame(rows, RECORDS)
 
     places = index.select("archive", "offset", "length")
     tasks = (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1  # index rows are small, what they name is not
@@ -148,13 +165,12 @@ def _spans(places: pd.DataFrame) -> Iterator[list[tuple[str, int, int]]]:
 def archive_round_trip(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     """Archive all pages, read every record back and describe each page's full payload.
 
-    (page_id, payload_bytes, payload_digest, record_type, refers_to, url).  A revisit takes
-    size and digest from the response it refers to.
+    (page_id, payload_bytes, payload_digest, record_type, refers_to, url), one row per page, also
+    for pages that are stored twice or have no id.  A revisit takes its size from a response with
+    the same digest.
     """
     index = write_archives(pages, new_work_dir(pages.sparkSession, "archives"), min_revisit_bytes)
     read = stored(read_records(index).drop("payload"), "records")
-    origin = read.where("record_type = 'response'").select(
-        F.col("record_id").alias("origin"), F.col("payload_bytes").alias("full_bytes"), F.col("payload_digest").alias("full_digest"))
-    return read.join(origin, F.coalesce("refers_to", "record_id") == F.col("origin")).select(
-        F.col("record_id").alias("page_id"), F.col("full_bytes").alias("payload_bytes"),
-        F.col("full_digest").alias("payload_digest"), "record_type", "refers_to", "url")
+    sizes = stored(read.where("record_type = 'response'").groupBy("payload_digest").agg(F.max("payload_bytes").alias("full_bytes")), "payload-sizes")
+    return read.join(sizes, "payload_digest").select(
+        F.col("record_id").alias("page_id"), F.col("full_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to", "url")

@@ -32,6 +32,21 @@ def test_archives_give_back_every_payload(spark):
     assert warc.archive_round_trip(pages.limit(0)).count() == 0
 
 
+def test_long_missing_and_repeated_page_ids_come_back_once_per_row(spark):
+    ids = [2**60 + 1, 2**60 + 3, 2**60 + 5, None, None, 7, 7]
+    html = ["same", "same", "other", "same", "alone", "twice", "twice"]
+    pages = spark.createDataFrame([(k, None, h, 1) for k, h in zip(ids, html)], PAGES)
+    got = sorted(((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archive_round_trip(pages).collect()), key=repr)
+    response = [(k, len(h), "response", None) for k, h in zip(ids[1:], html[1:])]
+    assert got == sorted([(ids[0], 4, "revisit", ids[1]), *response], key=repr)
+
+
+def test_records_have_the_required_headers():
+    data = warc.record(1, "http://a/", "ABC", 2, b"", "2024-03-01T00:00:00Z")
+    headers, payload = warc.parse_record(data)
+    assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "WARC-Profile", "WARC-Refers-To", "Content-Length"} <= set(headers) and not payload
+
+
 def test_chosen_records_are_read_by_range(spark, scratch):
     pages = spark.createDataFrame([(k, f"http://a/{k}", f"page {k}", 1) for k in range(50)], PAGES)
     index = warc.write_archives(pages, f"file://{scratch}/archives")
@@ -160,6 +175,20 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert tool_calls.format_conversations(*(t.limit(0) for t in args), schemas).count() == 0
 
 
+def test_calls_that_share_or_lack_an_identifier_are_kept(spark):
+    deep = "[" * 100_000 + "]" * 100_000
+    calls = [(1, 0, None, "find", "{}"), (1, 1, None, "find", "{}"), (1, 0, "a", "find", "{}"), (1, 0, "a", "find", "{}"), (1, 2, "a", "find", '{"q": 1}'),
+             (1, 3, "deep", "find", deep), (1, 3, "half", "find", '"\\ud800"'), (1, 3, "nan", "find", "[NaN]")]
+    rows = tool_calls.format_conversations(
+        spark.createDataFrame([], "conv_id long, turn int, role string, text string"),
+        spark.createDataFrame(calls, "conv_id long, turn int, call_id string, name string, arguments string"),
+        spark.createDataFrame([(1, c, "r") for c in ("a", "deep", "half", "nan")], "conv_id long, call_id string, content string"), {"find": {}}).collect()
+    faults = sorted((r.turn, r.call_id or "", r.fault or "") for r in rows if r.kind == "call")
+    assert faults == [(0, "", "no result"), (0, "a", ""), (1, "", "no result"), (2, "a", "identifier used before"),
+                      *[(3, c, "arguments: not JSON") for c in ("deep", "half", "nan")]]
+    assert sum(r.kind == "result" for r in rows) == 4 and all(json.loads(r.line) for r in rows)
+
+
 @pytest.mark.parametrize("value, schema, wrong", [
     (True, {"type": "integer"}, True), (1.5, {"type": "number"}, False), ([1, "a"], {"items": {"type": "integer"}}, True),
     ({"a": 1}, {"properties": {}, "additionalProperties": False}, True), ("b", {"enum": ["a"]}, True), (None, {"type": "null"}, False)])
