@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.storage import discard, stored
+from postpulse.llm.words import let
 
 MIN_WORDS = 30
 LINE = r"[^.!?\n]*(?:[.!?\n]+[ \t\r\n]*|$)"
@@ -53,7 +54,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, lines, earlier_ids): the lines each document has in common with earlier ones.
 
     Only documents with such lines have a row.  NULL and empty texts and those shorter
-    than ``min_words`` have none.  ``earlier_ids`` are the first holders of the runs found.
+    than ``min_words`` have none, nor do documents without id, which have no place in the
+    order.  ``earlier_ids`` are the first holders of the runs found.
     """
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -61,7 +63,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             yield pd.DataFrame({"doc_id": rows.doc_id, "runs": [r for r, _, _ in found],
                                 "starts": [s for _, s, _ in found], "lengths": [n for _, _, n in found]})
 
-    held = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+    held = stored(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInPandas(
         runs, "doc_id long, runs array<long>, starts array<int>, lengths array<int>").where("size(runs) > 0"), "runs")
     firsts = (held.select("doc_id", F.explode("runs").alias("run")).groupBy("run")
               .agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last_id")).where("earlier_id < last_id").drop("last_id"))
@@ -70,10 +72,20 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     shared = stored(places.join(firsts, "run").where("earlier_id < doc_id").drop("run"), "shared-runs")
     discard(held, firsts)
     lines = F.transform(F.collect_set(F.struct("start", "length")), lambda run: F.sequence(run.start, run.start + run.length - 1))
-    return shared.groupBy("doc_id").agg(F.array_distinct(F.flatten(lines)).alias("lines"),
+    return shared.groupBy("doc_id").agg(F.sort_array(F.array_distinct(F.flatten(lines))).alias("lines"),
                                         F.sort_array(F.collect_set("earlier_id")).alias("earlier_ids"))
 
 
+def without(lines: Column, places: Column) -> Column:
+    """``lines`` without those at the sorted ``places``: the stretches between them, in time linear in the lines."""
+    def between(items: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), F.transform(places, lambda k: k + 1))
+        ends = F.concat(places, F.array(F.size(items)))
+        gaps = F.filter(F.zip_with(starts, ends, lambda a, b: F.struct((a + 1).alias("first"), (b - a).alias("size"))), lambda gap: gap.size > 0)
+        return F.flatten(F.transform(gaps, lambda gap: F.slice(items, gap.first, gap.size)))
+    return let(lines, between)
+
+
 def deduplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated passages deleted from ``text``, plus ``removed_lines`` and ``earlier_ids``.
 
@@ -87,7 +99,7 @@ def deduplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     docs = docs.drop("removed_lines", "earlier_ids")
     joined = docs.join(found, docs.doc_id == found._later, "left").drop("_later")
     lines = F.regexp_extract_all("text", F.lit(LINE), 0)
-    kept = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("_copied.lines", k)), "")
+    kept = F.array_join(without(lines, F.col("_copied.lines")), "")
     text = F.when(F.col("_copied").isNull(), F.col("text")).otherwise(F.rtrim(kept))
     return joined.withColumn("text", text).select(
         *docs.columns, F.coalesce(F.size("_copied.lines"), F.lit(0)).alias("removed_lines"),

@@ -54,14 +54,18 @@ def test_chosen_records_are_read_by_range(spark, scratch):
     assert sorted((r.record_id, bytes(r.payload)) for r in got) == [(k, f"page {k}".encode()) for k in range(7, 50, 10)]
 
 
+def main_text(html):
+    return "\n".join(html_text.read_page(html)[0])
+
+
 def test_main_text_leaves_out_page_furniture():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><header>Top</header><nav><ul><li>Menu</ul></nav>
       <div class="cookie-notice">Cookies!</div><article><h1>Title &amp; more</h1><p><b>One <i>two</i>
       three<br><p>Four&nbsp;five &lt;x&gt;<ul><li>a<li>b</ul><div class="comments"><p>Reader</p></div></article>
       <aside>Side</aside><form>Name</form><footer>&copy; us</footer></body></html><di"""
-    assert html_text.main_text(page, None) == "Title & more\nOne two three\nFour five <x>\na\nb"
-    assert html_text.main_text("just text", None) == "just text"
-    assert html_text.main_text(None, None) == html_text.main_text("", None) == ""
+    assert main_text(page) == "Title & more\nOne two three\nFour five <x>\na\nb"
+    assert main_text("just text") == "just text"
+    assert main_text(None) == main_text("") == ""
 
 
 def test_blocks_on_all_pages_of_a_host_are_template(spark):
@@ -77,7 +81,53 @@ def test_blocks_on_all_pages_of_a_host_are_template(spark):
 def test_all_articles_and_the_text_around_them_are_kept():
     page = """<body><article><p>Teaser</p></article><p>Between</p><main><p>Main</p><article><p>Inner</p></article></main>
       <div class="post no-sidebar"><p>Post</p></div><div class="sidebar"><p>Side</p></div><article>Last</article></body>"""
-    assert html_text.main_text(page, None) == "Teaser\nBetween\nMain\nInner\nPost\nLast"
+    assert main_text(page) == "Teaser\nBetween\nMain\nInner\nPost\nLast"
+
+
+def test_unclosed_elements_and_forms_around_a_page_keep_its_text():
+    assert main_text('<article><p>One</p><p class="notice">x <b>y<p>Two<p>Three</article><p>Four</p>') == "One\nTwo\nThree\nFour"
+    assert main_text("<body><form><h1>Head</h1><p>Body</p></form></body>") == "Head\nBody"
+    assert main_text("<form>Name<article>Story</article>Send</form><p>End</p>") == "Story\nEnd"
+    assert main_text('<div>a <span class="ad">b<span>c</span><div>d</div></span> e</div>').split() == ["a", "e"]
+    assert main_text("<div>" * 20_000 + "deep") == "deep"
+
+
+def matches_by_trying_all(a, b):
+    """Most nodes that can match, trying for the first children to match or to leave out either."""
+    if isinstance(a, int) or isinstance(b, int):
+        return int(a == b)
+    if a[0] != b[0]:
+        return 0
+    def best(x, y):
+        if not x or not y:
+            return 0
+        pair = matches_by_trying_all(x[0], y[0])
+        return max(best(x[1:], y), best(x, y[1:]), pair + best(x[1:], y[1:]) if pair else 0)
+    return 1 + best(a[1:], b[1:])
+
+
+def test_trees_are_matched_as_well_as_by_trying_all():
+    pick = random.Random(3)
+    def tree(depth):
+        return [pick.choice("ab"), *(tree(depth - 1) if depth and pick.random() < 0.5 else pick.randrange(4) for _ in range(pick.randint(1, 4)))]
+    for _ in range(300):
+        a, b = (["#page", *tree(2)[1:]] for _ in range(2))
+        shared = set(html_text.hashes(a)) & set(html_text.hashes(b))
+        nodes = [html_text._shared_part(t, shared, html_text.count()) for t in (a, b)]
+        if all(nodes):
+            plain = lambda n: [n.label, *map(plain, n.children)] if n.children else n.label
+            assert html_text._match(*nodes)[0] == matches_by_trying_all(*map(plain, nodes))
+        pairs = html_text.constant_blocks(a, b)
+        texts = [list(html_text.hashes(t)) for t in (a, b)]
+        assert all(texts[0][k] == texts[1][n] for k, n in pairs) and [n for _, n in pairs] == sorted({n for _, n in pairs})
+
+
+def test_template_with_unknown_class_names_is_found_by_alignment(spark):
+    page = lambda k: (f"<div class='zq1'><p>Start here</p></div><div class='zq2'>{''.join(f'<p>Story {k} part {n}</p>' for n in range(k % 4 + 1))}"
+                      f"<p>Start here</p></div><div class='zq3'><p>Write to us</p></div>")
+    rows = [(k, "http://made-up.example/", page(k), 1) for k in range(20)]
+    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(got[k] == "\n".join(f"Story {k} part {n}" for n in range(k % 4 + 1)) for k in got) and len(got) == 20
 
 
 def test_templates_come_from_all_pages_of_a_host(spark):

@@ -163,3 +163,37 @@ def test_random_replacements_match_a_search_of_every_place(spark):
     assert got == expected and len(got) > 20
     longest = decontamination.benchmark_overlaps(docs, bench, min_words=30).select("item_id").distinct().collect()
     assert {r.item_id for r in longest} == {i for _, i in expected if len(items[i]) >= 30}
+
+
+def _plain_deletion(texts: list[str]) -> list[str]:
+    """Each text without the lines of any run of 30 words or more that stands in an earlier text."""
+    split = [line_dedup.lines_of(t) for t in texts]
+    plain = [[" ".join(line.split()) for line in lines] for lines in split]
+    kept = []
+    for later, lines in enumerate(plain):
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                if sum(len(line.split()) for line in lines[a:b]) >= 30 and any(
+                        lines[a:b] == other[k:k + b - a] for other in plain[:later] for k in range(len(other))):
+                    gone.update(range(a, b))
+        kept.append("".join(line for k, line in enumerate(split[later]) if k not in gone).rstrip() if gone else texts[later])
+    return kept
+
+
+def test_deleted_lines_equal_a_search_through_all_earlier_texts(spark):
+    pick = random.Random(17)
+    lines = [" ".join(_text(100 + k, pick.choice([1, 3, 9, 14, 35]))) + ". " for k in range(12)]
+    texts = []
+    for _ in range(40):
+        start = pick.randrange(12)
+        texts.append("".join((lines + lines)[start:start + pick.randint(1, 7)] + pick.sample(lines, pick.randint(0, 4))))
+    got = [r.text for r in line_dedup.deduplicate_lines(_docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got == _plain_deletion(texts)
+
+
+def test_documents_without_id_keep_their_text_and_others_their_long_ids(spark):
+    text = _sentences(4, 9)
+    rows = [(None, text, "own", 1), (2**60 + 1, text, "own", 1), (2**60 + 3, text, "own", 1)]
+    got = {r.doc_id: (r.text, r.earlier_ids) for r in line_dedup.deduplicate_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {None: (text, []), 2**60 + 1: (text, []), 2**60 + 3: ("", [2**60 + 1])}
