@@ -217,3 +217,8 @@ def vocabulary_shift(spark: SparkSession, tables: str) -> DataFrame:
 def burst_intervals(spark: SparkSession, tables: str) -> DataFrame:
     """When each community's bursts of posts began and ended, and how strong they were."""
     return trends.burst_intervals(_events(spark, tables))
+
+
+def activity_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Posts to expect per community and hour of the next day, and what the same rule expected of the latest day."""
+    return trends.hourly_forecast(_events(spark, tables))

@@ -114,3 +114,28 @@ def test_payload_fields_equal_a_recount(spark, data_root):
     got = topic_jobs.payload_field_inventory(spark, tables).groupBy("field", "type").agg(F.sum("messages")).collect()
     got = {(r[0], r[1]): r[2] for r in got}
     assert set(expected) <= set(got) and all(0 <= got[key] - expected.get(key, 0) <= 20 for key in got)  # single quotes
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1"])
+def test_forecasts_beat_repeating_the_day_before(spark, data_root, folder):
+    rows = event_reports.activity_forecast(spark, f"{data_root}/{folder}").collect()
+    times = collections.Counter((r.subreddit, r.event_timestamp.replace(minute=0, second=0, microsecond=0))
+                                for r in event_reports.valid_events(spark, f"{data_root}/{folder}").select("subreddit", "event_timestamp").collect())
+    latest = max(t for _, t in times).date()
+    known = [r for r in rows if r.posts is not None]
+    assert len(rows) == 48 * len({name for name, _ in times}) == 2 * len(known) and all(r.forecast >= 0 for r in rows)
+    assert all(r.hour_start.date() == latest and r.posts == times[r.subreddit, r.hour_start] for r in known)
+    error = sum((r.forecast - r.posts) ** 2 for r in known)
+    naive = sum((times[r.subreddit, r.hour_start - dt.timedelta(days=1)] - r.posts) ** 2 for r in known)
+    assert error <= 0.75 * naive
+
+
+def test_forecasts_use_earlier_days_only(spark):
+    hour = 60 * MINUTE_US
+    rows = [("a", (24 * day + 9) * hour, "x", "") for day in range(100, 110) for _ in range(3)] + [(None, (24 * 109 + 1) * hour, "y", "")]
+    forecast = lambda events: {(r.subreddit, r.hour_start): r for r in trends.hourly_forecast(events).collect()}
+    got, busier = forecast(_events(spark, rows)), forecast(_events(spark, rows + [("a", (24 * 109 + 20) * hour, "z", "")] * 50))
+    start = dt.datetime(1970, 1, 1) + dt.timedelta(days=109)
+    assert all(got[k].forecast == busier[k].forecast for k in got if k[1] < start + dt.timedelta(days=1))
+    assert 2.9 < got["a", start + dt.timedelta(hours=9)].forecast < 3.3 and got[None, start].forecast == 0
+    assert trends.hourly_forecast(_events(spark, rows).limit(0)).count() == 0
