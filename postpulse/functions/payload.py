@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from postpulse.schema import POST_FIELDS, POST_SCHEMA
 
@@ -17,12 +17,19 @@ def decode_payload(value: Column) -> Column:
 def parse_payload(text: Column, schema: StructType = POST_SCHEMA) -> Column:
     """The JSON object in ``text`` as a struct of the schema's string fields.
 
-    Never fails: NULL, empty, truncated or non-object text, and a bare ``null``, give a
-    struct of NULLs.  Fields match by exact name, other fields are ignored, a repeated
-    field keeps its last value, single quotes are accepted and a non-string value is
-    kept as its compact JSON text.
+    Never fails: NULL, empty, truncated or non-object text, text after the object, and a
+    bare ``null``, give NULL or a struct of NULLs.  Fields match by exact name, other fields
+    are ignored, a repeated field keeps its last value, single quotes are accepted and a
+    non-string value is kept as its compact JSON text.
+
+    Spark's reader stops at the end of the first value.  The text is therefore read as a
+    field of an outer object, whose next field is only reached if nothing else follows.
     """
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "true"})
+    outer = StructType([StructField("post", schema), StructField("whole", BooleanType())])
+    wrapped = F.concat(F.lit('{"post":'), text, F.lit(',"whole":true}'))
+    read = F.from_json(wrapped, outer, {"mode": "PERMISSIVE", "allowSingleQuotes": "true"})
+    # The lambda names the parsed value, so that it is evaluated once.
+    return F.transform(F.array(read), lambda value: F.when(value["whole"], value["post"]))[0]
 
 
 def encode_post(*fields: str) -> Column:

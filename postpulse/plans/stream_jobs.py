@@ -134,7 +134,7 @@ def summary_stream_upsert(spark: SparkSession, tables: str, topic: str, work: st
 def window_updates_per_batch(spark: SparkSession, topic: str, work: str, **source: str) -> DataFrame:
     """Per micro-batch, the new running total of every window and community it changed."""
     use_utc(spark)
-    table = SummaryTable(f"{work}/summary")
+    table = SummaryTable(f"{work}/summary", keep_history=True)
     query = streams.start_summary(_topic(spark, topic, **source), table, f"{work}/checkpoints/summary",
                                   RUN_TO_END)
     streams.await_all([query])

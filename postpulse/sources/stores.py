@@ -17,7 +17,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from postpulse.functions.times import utc_date
 from postpulse.operators.summary import merge_summary, resolve_updates
 from postpulse.session import new_work_dir
-from postpulse.schema import EVENT_COLUMNS, EVENT_SCHEMA, SUMMARY_COLUMNS, UPDATE_COLUMNS, UPDATE_SCHEMA
+from postpulse.sources.folded_log import FOLD, FoldedLog, newest_by_key
+from postpulse.schema import EVENT_COLUMNS, EVENT_SCHEMA, SUMMARY_COLUMNS, UPDATE_SCHEMA
 
 
 def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -113,29 +114,26 @@ class LatestState:
 
 
 class SummaryTable:
-    """Per-minute counts: a base dataset and a log of the totals each micro-batch emitted.
+    """Per-minute counts: a base dataset and the totals that micro-batches emitted.
 
-    The log keeps one folder per batch.  Reading resolves it newest batch first per
-    key and replaces the base rows of every logged key, so counts are replaced and
-    never added, and a replayed batch changes nothing.
+    Reading resolves the totals newest batch first per key and replaces the base rows of
+    every such key, so counts are replaced and never added, and a replayed batch changes
+    nothing.  Older batches are folded (see :class:`FoldedLog`) unless ``keep_history`` asks
+    for every batch's own totals.
     """
 
-    def __init__(self, path: str, base: Sequence[str] = ()):
+    def __init__(self, path: str, base: Sequence[str] = (), keep_history: bool = False):
         self.path = path.rstrip("/")
         self.base = tuple(base)
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.path}/updates"
+        self.log = FoldedLog(f"{self.path}/updates", UPDATE_SCHEMA, ("window_start", "subreddit"), None if keep_history else FOLD)
 
     def record(self, batch_df: DataFrame, batch_id: int) -> None:
         """Log the totals one micro-batch emitted."""
-        (batch_df.select(F.lit(batch_id).cast("long").alias("batch_id"), *SUMMARY_COLUMNS)
-         .write.mode("overwrite").parquet(f"{self.log_path}/batch={batch_id}"))
+        self.log.record(batch_df, batch_id)
 
     def updates(self, spark: SparkSession) -> DataFrame:
-        """The update log: ``batch_id`` and the summary columns."""
-        return _read_batches(spark, self.log_path, StructType(list(UPDATE_SCHEMA.fields))).select(*UPDATE_COLUMNS)
+        """Logged totals with the ``batch_id`` that emitted them: of folded batches only each key's newest."""
+        return self.log.read(spark)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The newest logged total per key, with ``last_batch_id``."""
@@ -150,25 +148,21 @@ class SummaryTable:
 
 
 class LatestByKey:
-    """Running values per key, kept as a log of what each micro-batch emitted.
+    """Running values per key, kept as a folded log of what each micro-batch emitted.
 
     Reading returns every key's value from its newest batch; a replayed batch rewrites
     its own folder and changes nothing.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], values: Sequence[str]):
-        self.path = path.rstrip("/")
-        self.keys = tuple(keys)
-        self.values = tuple(values)
+    def __init__(self, path: str, schema: StructType, keys: Sequence[str]):
+        self.log = FoldedLog(path, StructType([StructField("batch_id", LongType(), True), *schema.fields]), keys)
+        self.columns = schema.fieldNames()
 
     def record(self, batch_df: DataFrame, batch_id: int) -> None:
-        (batch_df.select(F.lit(batch_id).cast("long").alias("batch_id"), *self.keys, *self.values)
-         .write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}"))
+        self.log.record(batch_df, batch_id)
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        log = _read_batches(spark, self.path, StructType([StructField("batch_id", LongType(), True)]
-                                                         + list(schema.fields)))
-        return log.groupBy(*self.keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in self.values])
+    def read(self, spark: SparkSession) -> DataFrame:
+        return newest_by_key(self.log.read(spark), self.log.keys).select(*self.columns)
 
 
 BATCH_LOG_SCHEMA = StructType([

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from postpulse.functions.times import event_time
 from postpulse.operators.enrich import enrich
@@ -17,7 +17,7 @@ from postpulse.operators.sketches import fold_heavy_hitters
 from postpulse.operators.windows import window_counts
 from postpulse.sources.jdbc import JdbcTarget
 from postpulse.sources.ownership import claim
-from postpulse.sources.stores import BatchLog, EventTable, LatestByKey, SummaryTable
+from postpulse.sources.stores import BatchLog, EventTable, LatestByKey, LatestState, SummaryTable
 
 
 def timed_posts(messages: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ ACTIVITY_SCHEMA = StructType([StructField("subreddit", StringType(), True),
 
 
 def activity_store(path: str) -> LatestByKey:
-    return LatestByKey(path, keys=("subreddit",), values=("event_count",))
+    return LatestByKey(path, ACTIVITY_SCHEMA, keys=("subreddit",))
 
 
 def start_live_activity(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
@@ -140,7 +140,7 @@ def start_live_activity(messages: DataFrame, path: str, checkpoint: str, trigger
 
 def live_activity(spark: SparkSession, path: str) -> DataFrame:
     """Current post count per community kept by :func:`start_live_activity`."""
-    return activity_store(path).read(spark, ACTIVITY_SCHEMA)
+    return activity_store(path).read(spark)
 
 
 KEYWORD_TREND_VALUES = ("window_end", "posts", "kafka_posts", "spark_posts", "python_posts")
@@ -150,7 +150,7 @@ KEYWORD_TREND_SCHEMA = StructType([StructField("window_start", TimestampType(),
 
 
 def keyword_trend_store(path: str) -> LatestByKey:
-    return LatestByKey(path, keys=("window_start",), values=KEYWORD_TREND_VALUES)
+    return LatestByKey(path, KEYWORD_TREND_SCHEMA, keys=("window_start",))
 
 
 def start_keyword_trend(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
@@ -173,59 +173,43 @@ def start_keyword_trend(messages: DataFrame, path: str, checkpoint: str, trigger
 
 def keyword_trend(spark: SparkSession, path: str) -> DataFrame:
     """Current per-minute post and keyword counts kept by :func:`start_keyword_trend`."""
-    return keyword_trend_store(path).read(spark, KEYWORD_TREND_SCHEMA).select("window_start", *KEYWORD_TREND_VALUES)
+    return keyword_trend_store(path).read(spark)
 
 
 class HeavyHitters:
-    """A Misra-Gries summary of community counts kept per micro-batch.
+    """A Misra-Gries summary of community counts: at most ``k`` counters and the number of posts seen.
 
-    ``counters/batch=<id>`` holds at most ``k`` counters and ``totals/batch=<id>`` the
-    number of posts seen; each batch folds its exact counts into the previous batch's
-    summary.  Estimates are never above the true count and at most N/(k+1) below it.
+    Each batch folds its exact counts into the summary that the batch before left; only
+    these two are kept.  Estimates are never above the true count and at most N/(k+1) below it.
     """
 
     def __init__(self, path: str, k: int = 400, key: str = "subreddit"):
         self.path = path.rstrip("/")
         self.k = k
         self.key = key
-
-    def _read(self, spark: SparkSession, part: str, batch_id: int, schema: StructType) -> DataFrame:
-        if batch_id < 0:
-            return spark.createDataFrame([], schema)
-        return spark.read.parquet(f"{self.path}/{part}/batch={batch_id}")  # a missing one must not restart the count
-
-    def _schemas(self) -> tuple[StructType, StructType]:
-        counters = StructType([StructField(self.key, StringType(), True),
-                               StructField("estimated_count", LongType(), True)])
-        totals = StructType([StructField("total", LongType(), True)])
-        return counters, totals
+        # The total is a row of its own, so that a batch saves both at once.
+        self.state = LatestState(self.path, StructType([
+            StructField(key, StringType(), True), StructField("estimated_count", LongType(), True),
+            StructField("is_total", BooleanType(), True)]))
 
     def fold(self, batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        counter_schema, total_schema = self._schemas()
         counts = (batch_df.groupBy(self.key).agg(F.count(F.lit(1)).alias("estimated_count"))
                   .persist())
         try:
-            previous = self._read(spark, "counters", batch_id - 1, counter_schema)
-            folded = fold_heavy_hitters(previous, counts, self.key, self.k)
-            folded.write.mode("overwrite").parquet(f"{self.path}/counters/batch={batch_id}")
-            before = self._read(spark, "totals", batch_id - 1, total_schema)
-            total = (before.select("total").unionByName(counts.select(F.col("estimated_count").alias("total")))
-                     .agg(F.coalesce(F.sum("total"), F.lit(0)).cast("long").alias("total")))
-            total.write.mode("overwrite").parquet(f"{self.path}/totals/batch={batch_id}")
+            before = self.state.before(batch_df.sparkSession, batch_id)
+            counters = fold_heavy_hitters(before.where("NOT is_total"), counts, self.key, self.k)
+            total = (before.where("is_total").select("estimated_count").unionByName(counts.select("estimated_count"))
+                     .agg(F.coalesce(F.sum("estimated_count"), F.lit(0)).cast("long").alias("estimated_count")))
+            self.state.save(counters.withColumn("is_total", F.lit(False)).unionByName(
+                total.select(F.lit(None).cast("string").alias(self.key), "estimated_count", F.lit(True).alias("is_total"))), batch_id)
         finally:
             counts.unpersist()
 
     def report(self, spark: SparkSession, share: float = 0.0075) -> DataFrame:
         """Communities whose estimate reaches ``share`` of all posts seen, newest summary."""
-        counters = spark.read.option("basePath", f"{self.path}/counters").parquet(f"{self.path}/counters")
-        totals = spark.read.option("basePath", f"{self.path}/totals").parquet(f"{self.path}/totals")
-        last = totals.agg(F.max("batch").alias("batch")).first()["batch"]
-        if last is None:
-            return spark.createDataFrame([], self._schemas()[0])
-        total = totals.where(F.col("batch") == last).first()["total"]
-        return (counters.where(F.col("batch") == last)
-                .where(F.col("estimated_count") >= F.lit(total * share))
+        newest = self.state.newest(spark)
+        total = newest.where("is_total").agg(F.max("estimated_count")).first()[0] or 0
+        return (newest.where(~F.col("is_total") & (F.col("estimated_count") >= F.lit(total * share)))
                 .select(self.key, "estimated_count"))
 
 

@@ -53,6 +53,11 @@ PAYLOAD_CASES = [
     (b'[{"id":"x"}]', (None, None, None, None)),
     (b"null", (None, None, None, None)),
     (b"{}", (None, None, None, None)),
+    (b'{"id":"x"} y', (None, None, None, None)),
+    (b'{"id":"x"}}', (None, None, None, None)),
+    (b'{"id":"x"}{"id":"y"}', (None, None, None, None)),
+    (b'{"id":"x"', (None, None, None, None)),
+    (b' {"id":"x"} \n', ("x", None, None, None)),
     (b'{"ID":"x"}', (None, None, None, None)),
     (b'{"id":"x","extra":1}', ("x", None, None, None)),
     (b"{'id':'x'}", ("x", None, None, None)),
