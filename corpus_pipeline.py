@@ -7,12 +7,14 @@ Parquet and read again as the next stage's documents.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.llm import decontamination, line_dedup, simhash, toxicity
 from postpulse.llm.bpe import Codec
-from postpulse.llm.storage import stored
+from postpulse.llm.storage import discard, settled
 from postpulse.sources.tables import read_table
 
 
@@ -22,12 +24,12 @@ SHORTEST_ITEM = 8  # words; shorter benchmark items are everyday phrases that ma
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     lexicon = toxicity.learn_lexicon(docs, read_table(spark, tables, "labels"))
-    return toxicity.score_documents(docs, lexicon).where("predicted = 0").select(*docs.columns)
+    return docs.where(toxicity.toxicity(F.col("text"), lexicon) < toxicity.THRESHOLD)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, each without the passages that an earlier one has."""
-    return line_dedup.deduplicate_lines(docs).select(*docs.columns)
+    return line_dedup.delete_repeated_passages(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -37,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no benchmark item of ``SHORTEST_ITEM`` words or more."""
+    """Documents that hold no benchmark item of ``SHORTEST_ITEM`` words or more, and all documents without id."""
     leaks = decontamination.benchmark_overlaps(docs, read_table(spark, tables, "benchmark"), min_words=SHORTEST_ITEM)
     return docs.join(leaks, "doc_id", "left_anti")
 
@@ -58,8 +60,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """All stages over the documents of ``tables``."""
+    """All stages over the documents of ``tables``; only the last stage's table is left in shared storage."""
     docs = read_table(spark, tables, "documents")
+    finished = []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables), name.replace(" ", "-"))
+        docs = settled(partial(stage, spark, docs, tables), name.replace(" ", "-"))
+        discard(*finished)
+        finished = [docs]
     return docs

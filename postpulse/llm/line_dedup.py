@@ -86,21 +86,30 @@ def without(lines: Column, places: Column) -> Column:
     return let(lines, between)
 
 
+def _edited(docs: DataFrame, min_words: int) -> DataFrame:
+    """``docs`` with the remaining ``text``, and the deleted lines and their first holders as ``_copied``."""
+    found = repeated_passages(docs, min_words).select(
+        F.col("doc_id").alias("_later"), F.struct("lines", "earlier_ids").alias("_copied"))
+    joined = docs.join(found, docs.doc_id == found._later, "left").drop("_later")
+    lines = F.regexp_extract_all("text", F.lit(LINE), 0)
+    kept = F.array_join(without(lines, F.col("_copied.lines")), "")
+    return joined.withColumn("text", F.when(F.col("_copied").isNull(), F.col("text")).otherwise(F.rtrim(kept)))
+
+
+def delete_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` as :func:`deduplicate_lines` leaves them, with their own columns only."""
+    return _edited(docs, min_words).select(*docs.columns)
+
+
 def deduplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated passages deleted from ``text``, plus ``removed_lines`` and ``earlier_ids``.
 
     Every document stays, unchanged unless it holds a passage of at least ``min_words``
     words from a document with a smaller ``doc_id``; a full copy keeps an empty text.  The
     first holder of a passage keeps it.  ``removed_lines`` is 0 and ``earlier_ids`` empty for
-    unchanged documents.  NULL texts stay NULL.
+    unchanged documents; own columns of these names are replaced.  NULL texts stay NULL.
     """
-    found = repeated_passages(docs, min_words).select(
-        F.col("doc_id").alias("_later"), F.struct("lines", "earlier_ids").alias("_copied"))
     docs = docs.drop("removed_lines", "earlier_ids")
-    joined = docs.join(found, docs.doc_id == found._later, "left").drop("_later")
-    lines = F.regexp_extract_all("text", F.lit(LINE), 0)
-    kept = F.array_join(without(lines, F.col("_copied.lines")), "")
-    text = F.when(F.col("_copied").isNull(), F.col("text")).otherwise(F.rtrim(kept))
-    return joined.withColumn("text", text).select(
+    return _edited(docs, min_words).select(
         *docs.columns, F.coalesce(F.size("_copied.lines"), F.lit(0)).alias("removed_lines"),
         F.coalesce("_copied.earlier_ids", F.array().cast("array<bigint>")).alias("earlier_ids"))
