@@ -11,6 +11,14 @@ from postpulse.functions.text import KEYWORDS, MEDIUM_MAX, SHORT_BELOW, clean_te
 from postpulse.functions.times import event_hour, event_time
 
 
+def with_event_time(posts: DataFrame, time: str = "created_at") -> DataFrame:
+    """``posts`` and their ``event_timestamp``.
+
+    The time is spread by ``inline``, so a later filter or window on it does not read the text again.
+    """
+    return posts.select("*", F.inline(F.array(F.struct(event_time(F.col(time)).alias("event_timestamp")))))
+
+
 def enrich(posts: DataFrame, text: str = "text", time: str = "created_at",
            keywords: Sequence[str] = KEYWORDS, short_below: int = SHORT_BELOW,
            medium_max: int = MEDIUM_MAX, strict: bool = False) -> DataFrame:

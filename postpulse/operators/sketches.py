@@ -25,15 +25,18 @@ def length_quantiles(events: DataFrame, key: str = "subreddit", quantiles: Seque
     return agg.select(key, "n", *[F.col("_q")[i].cast("int").alias(name) for i, name in enumerate(names)])
 
 
-def distinct_per_window(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_per_window(events: DataFrame, log_registers: int = 12) -> DataFrame:
     """Per one-minute window: exact message count and estimated distinct non-NULL ids.
 
-    HyperLogLog++ keeps a fixed-size register array per window, whatever its traffic.
+    The sketch of a quiet window holds just its ids' hashes; a busy one has
+    2**``log_registers`` registers at most, for a standard error near 1.6 % at 12.  Ids are
+    hashed first, because the sketch ignores empty strings.
     """
+    hashed = F.when(F.col("id").isNotNull(), F.xxhash64("id"))
     rows = events.where(F.col("event_timestamp").isNotNull())
     return (rows.groupBy(F.window("event_timestamp", "1 minute").start.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("messages"),
-                 F.approx_count_distinct("id", rsd).alias("distinct_ids")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log_registers)).alias("distinct_ids")))
 
 
 def fold_heavy_hitters(summary: DataFrame, batch_counts: DataFrame, key: str, k: int) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
-from postpulse.functions.times import event_time
-from postpulse.operators.enrich import enrich
+from postpulse.operators.enrich import enrich, with_event_time
 from postpulse.operators.parse import parse_posts
 from postpulse.operators.sketches import fold_heavy_hitters
 from postpulse.operators.windows import window_counts
@@ -22,8 +21,7 @@ from postpulse.sources.stores import BatchLog, EventTable, LatestByKey, LatestSt
 
 def timed_posts(messages: DataFrame) -> DataFrame:
     """Community and event time of every message; the only fields the counts need."""
-    return (parse_posts(messages, fields=("subreddit", "created_at"))
-            .withColumn("event_timestamp", event_time(F.col("created_at"))))
+    return with_event_time(parse_posts(messages, fields=("subreddit", "created_at")))
 
 
 def summary_counts(messages: DataFrame, watermark: str = "2 minutes") -> DataFrame:

@@ -50,6 +50,12 @@ def test_payload_parsed_once_and_only_value_read(spark, data_root):
     assert "ReadSchema: struct<value:binary>" in text
 
 
+@pytest.mark.parametrize("job", [topic_jobs.topic_window_counts, topic_jobs.approx_distinct_posts_per_window,
+                                 topic_jobs.community_activity_after_ingest], ids=lambda j: j.__name__)
+def test_post_times_are_read_once(spark, data_root, job):
+    assert plan(job(spark, f"{data_root}/sf0.001")).count("regexp_replace(created_at") == 1
+
+
 def test_distinct_counts_do_not_expand(spark, data_root):
     assert "Expand" not in plan(event_reports.daily_post_metrics(spark, f"{data_root}/sf0.001"))
 
