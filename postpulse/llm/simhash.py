@@ -62,7 +62,11 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Pairs (high, low) of distinct fingerprints at most ``max_distance`` bits apart."""
+    """Pairs (high, low) of distinct fingerprints at most ``max_distance`` bits apart.
+
+    Spark's size estimate leaves out that every fingerprint looks up dozens of keys, so
+    the join is told to merge; otherwise all lookups may be broadcast through the driver.
+    """
     width = 64 // SEGMENTS
     ball = [sum(1 << b for b in bits) for r in range(max_distance // SEGMENTS + 1)
             for bits in combinations(range(width), r)]
@@ -75,7 +79,7 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
               .select("high", "segment", F.col("key").bitwiseXOR(F.col("flip")).alias("key")))
     table = table.withColumnRenamed("fingerprint", "low")
     near = F.bit_count(F.col("high").bitwiseXOR(F.col("low"))) <= max_distance
-    found = probes.join(table, (probes.segment == table.segment) & (probes.key == table.key)
+    found = probes.join(table.hint("merge"), (probes.segment == table.segment) & (probes.key == table.key)
                         & (F.col("high") > F.col("low")) & near)
     return found.select("high", "low").distinct()
 

@@ -70,6 +70,15 @@ def test_bits_apart_up_to_the_limit_are_linked(spark):
     assert {frozenset(x) for x in links} == {frozenset((a, b)) for a in flips for b in flips if a < b and (a ^ b).bit_count() <= 3}
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lookups_of_near_fingerprints_are_not_broadcast(spark, scratch):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{scratch}/prints")
+    assert "Broadcast" not in _plan(simhash.near_links(spark.read.parquet(f"{scratch}/prints")))
+
+
 def test_sketches_estimate_and_merge(spark):
     words = _text(3, 3000)
     rows = spark.createDataFrame([(" ".join(words), " ".join(words[:1500]), " ".join(words[1496:]))], "a string, b string, c string")
