@@ -19,8 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     hangs the larger neighbours of every node below its smallest neighbour, then does
     the same among the smaller neighbours, until the links form stars.  A hub's links
     are never gathered: minima are aggregated and joined back, so adaptive execution can
-    split a hub over tasks.  Rounds grow with the logarithm of a component's diameter,
-    and each is written to shared storage.  An empty table gives an empty table.
+    split a hub over tasks.  Joins merge, so no table of links is broadcast through the
+    driver.  Rounds grow with the logarithm of a component's diameter, and each is written
+    to shared storage.  An empty table gives an empty table.
     """
     links = stored(links.select("high", "low").distinct(), "links")
     before = _shape(links)
@@ -28,10 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         near = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
             links.select(F.col("low").alias("node"), F.col("high").alias("other")))
         least = near.groupBy("node").agg(F.min("other").alias("least"))
-        links = (near.join(least, "node").where("other > node")
+        links = (near.join(least.hint("merge"), "node").where("other > node")
                  .select(F.col("other").alias("high"), F.least("least", "node").alias("low")).distinct())
         least = links.groupBy("high").agg(F.min("low").alias("least"))
-        links = (links.join(least, "high").where("low <> least")
+        links = (links.join(least.hint("merge"), "high").where("low <> least")
                  .select(F.col("low").alias("high"), F.col("least").alias("low"))
                  .union(least.select("high", "least")).distinct())
         links = stored(links, "links")

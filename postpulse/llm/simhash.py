@@ -98,8 +98,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                                 fingerprint(F.col(text_column), shingle_words).alias("fingerprint")), "fingerprints")
     firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     roots = connected_components(near_links(firsts, max_distance))
-    linked = firsts.join(roots, firsts.fingerprint == roots.node, "left").select(
+    linked = firsts.join(roots.hint("merge"), firsts.fingerprint == roots.node, "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = linked.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    classes = linked.join(smallest.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(classes.hint("merge"), "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")

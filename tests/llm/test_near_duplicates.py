@@ -79,6 +79,11 @@ def test_lookups_of_near_fingerprints_are_not_broadcast(spark, scratch):
     assert "Broadcast" not in _plan(simhash.near_links(spark.read.parquet(f"{scratch}/prints")))
 
 
+def test_near_duplicates_send_no_table_through_the_driver(spark):
+    groups = simhash.near_duplicates(_docs(spark, ["same words here"] * 3 + [" ".join(_text(k, 40)) for k in range(20)]))
+    assert groups.collect() and "Broadcast" not in _plan(groups)  # the plan as it ran
+
+
 def test_sketches_estimate_and_merge(spark):
     words = _text(3, 3000)
     rows = spark.createDataFrame([(" ".join(words), " ".join(words[:1500]), " ".join(words[1496:]))], "a string, b string, c string")
