@@ -1,7 +1,7 @@
 """Streams that recognise producer retries: each post stored once, and retries paired with first deliveries.
 
-Both remember posts in state maps that Spark keeps per bucket of posts, spread over the
-state partitions.  The clock that forgets old posts is the newest broker time of the bucket.  No
+Unique posts are remembered in state maps that Spark keeps per bucket of posts; for pairs, each
+micro-batch is matched with a stored table of first deliveries.  The clock is the broker time.  No
 watermark is involved, so no message is ever dropped for being late.
 """
 
@@ -15,12 +15,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.types import StructType
 
 from postpulse.functions.times import micros
 from postpulse.operators.enrich import enrich
 from postpulse.operators.parse import parse_posts
 from postpulse.schema import POST_FIELDS, POST_SCHEMA
-from postpulse.sources.stores import BatchLog, BatchRows, EventTable
+from postpulse.sources.stores import BatchLog, BatchRows, EventTable, LatestState
 from postpulse.streaming.queries import CUSTOM_STATE, counted, start_stream
 
 BUCKETS = 256  # fixed by a query's first checkpoint; the most tasks that can share the state
@@ -101,74 +102,87 @@ def start_unique_events(messages: DataFrame, table: EventTable, checkpoint: str,
                         table.path, log and f"{log.path}/{name}", settings=CUSTOM_STATE)
 
 
-PAIR_SCHEMA = ("id string, first_partition int, first_offset long, first_us long, "
-               "retry_partition int, retry_offset long, retry_us long")
-PAIR_COLUMNS = [field.split()[0] for field in PAIR_SCHEMA.split(", ")]
+FIRST_SCHEMA = "id string, first_partition int, first_offset long, first_us long"
+PAIR_SCHEMA = f"{FIRST_SCHEMA}, retry_partition int, retry_offset long, retry_us long"
+# ``retried`` is set for first deliveries only, ``last`` for the newest of its id.
+FOUND_SCHEMA = f"{PAIR_SCHEMA}, retried boolean, last boolean"
 
 
-class RetryPairs(StatefulProcessor):
-    """Pairs each message with the first delivery of its id at most ``within_us`` before it.
+def _columns(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
 
-    A first delivery without retry comes out once the bucket's newest message is later than that.
+
+def pair_deliveries(deliveries: DataFrame, within_us: int = RETRY_US) -> DataFrame:
+    """Pairs each delivery with the first one of its id at most ``within_us`` before it, and lists the first ones.
+
+    ``deliveries`` has the columns of ``FIRST_SCHEMA`` and ``retried``, which is set for an id's
+    first delivery known from before and NULL for new messages.
     """
+    def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first, retried = None, False
+        for batch in batches:
+            found = []
+            for *sent, known in zip(*(batch[c].tolist() for c in batch.columns)):
+                if first is not None and sent[0] == first[0] and sent[3] - first[3] <= within_us:
+                    found.append((*first, *sent[1:], None, None))
+                    retried = True
+                    continue
+                if first is not None:
+                    found.append((*first, None, None, None, retried, sent[0] != first[0]))
+                first, retried = sent, known is True
+            yield table(found)
+        if first is not None:
+            yield table([(*first, None, None, None, retried, True)])
 
-    def __init__(self, within_us: int = RETRY_US):
-        self.within_us = within_us
+    def table(found: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(found, columns=_columns(FOUND_SCHEMA)).astype(
+            {"retry_partition": "Int32", "retry_offset": "Int64", "retry_us": "Int64", "retried": "boolean", "last": "boolean"})
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.firsts = handle.getMapState("firsts", "id string", "partition int, offset long, us long, retried boolean")
-        self.searched = handle.getValueState("searched", "clock_us long")
+    in_order = deliveries.repartition("id").sortWithinPartitions(
+        "id", F.col("retried").asc_nulls_last(), "first_us", "first_partition", "first_offset")
+    return in_order.select(*_columns(FIRST_SCHEMA), "retried").mapInPandas(pair, FOUND_SCHEMA)
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        found, batch = [], pd.concat(rows).sort_values(["us", "partition", "offset"])
-        for post, copies in batch.groupby("id", sort=False):
-            first, changed = self.firsts.getValue((post,)) if self.firsts.containsKey((post,)) else None, False
-            for row in copies.itertuples():
-                if first is not None and row.us - first[2] <= self.within_us:
-                    found.append((post, *first[:3], row.partition, row.offset, row.us))
-                    changed, first = changed or not first[3], (*first[:3], True)
-                    continue
-                if first is not None and not first[3]:
-                    found.append((post, *first[:3], None, None, None))
-                changed, first = True, (int(row.partition), int(row.offset), int(row.us), False)
-            if changed:
-                self.firsts.updateValue((post,), first)
-        found += self._released(int(batch.us.max()))
-        if found:
-            yield pd.DataFrame(found, columns=PAIR_COLUMNS).astype(
-                {"retry_partition": "Int32", "retry_offset": "Int64", "retry_us": "Int64"})
-
-    def _released(self, newest: int) -> list[tuple]:
-        searched = self.searched.get()
-        if searched is not None and newest - searched[0] < self.within_us:
-            return []
-        self.searched.update((newest,))
-        over = [(k, first) for k, first in self.firsts.iterator() if first[2] < newest - self.within_us]
-        for post, _ in over:
-            self.firsts.removeKey(post)
-        return [(post[0], *first[:3], None, None, None) for post, first in over if not first[3]]
 
-    def close(self) -> None:
-        pass
+class RetryTable:
+    """Retries beside their first deliveries, and first deliveries without retry once their time has passed.
 
+    First deliveries that may still get a retry are kept apart and rewritten per batch.
+    """
 
-def retry_pairs(messages: DataFrame, within_us: int = RETRY_US, buckets: int = BUCKETS) -> DataFrame:
-    """First deliveries and their retries of a message stream, see :class:`RetryPairs`; messages without id are left out."""
+    def __init__(self, path: str, within_us: int = RETRY_US):
+        self.path = path.rstrip("/")
+        self.within_us = within_us
+        self.finished = BatchRows(f"{self.path}/finished")
+        self.waiting = LatestState(f"{self.path}/waiting", StructType.fromDDL(f"{FIRST_SCHEMA}, retried boolean"))
+
+    def fold(self, batch_df: DataFrame, batch_id: int) -> None:
+        """Match one batch of :func:`identified_deliveries`; running the same batch again changes nothing."""
+        before = self.waiting.before(batch_df.sparkSession, batch_id)
+        found = pair_deliveries(before.unionByName(batch_df.withColumn("retried", F.lit(None).cast("boolean"))), self.within_us).persist()
+        try:
+            newest = found.agg(F.max(F.coalesce("retry_us", "first_us"))).first()[0] or 0
+            waits = F.coalesce("last", F.lit(False)) & (F.col("first_us") >= newest - self.within_us)
+            over = F.col("retried").isNull() | (~F.col("retried") & ~waits)
+            self.finished.append(found.where(over).select(*_columns(PAIR_SCHEMA)), batch_id)
+            self.waiting.save(found.where(waits).select(*_columns(FIRST_SCHEMA), "retried"), batch_id)
+        finally:
+            found.unpersist()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Every retry, and every first delivery without one so far."""
+        schema = StructType.fromDDL(PAIR_SCHEMA)
+        alone = self.waiting.newest(spark).where("NOT retried").drop("retried")
+        return self.finished.read(spark, schema).unionByName(alone, allowMissingColumns=True)
+
+
+def identified_deliveries(messages: DataFrame) -> DataFrame:
+    """Id, position and broker time of every message with an id."""
     rows = parse_posts(messages, keep=("partition", "offset", "timestamp"), fields=("id",)).where("id IS NOT NULL")
-    keyed = rows.select(bucket(F.col("id"), buckets).alias("bucket"), "id", "partition", "offset", micros(F.col("timestamp")).alias("us"))
-    return keyed.groupBy("bucket").transformWithStateInPandas(RetryPairs(within_us), PAIR_SCHEMA, "Append", "None")
+    return rows.select("id", F.col("partition").alias("first_partition"), F.col("offset").alias("first_offset"),
+                       micros(F.col("timestamp")).alias("first_us"))
 
 
-def start_retry_pairs(messages: DataFrame, table: BatchRows, checkpoint: str, trigger: dict | None = None,
+def start_retry_pairs(messages: DataFrame, table: RetryTable, checkpoint: str, trigger: dict | None = None,
                       name: str = "retry_pairs") -> StreamingQuery:
-    """Append retries as they come, and first deliveries without retry once their time has passed."""
-    return start_stream(retry_pairs(messages), table.append, checkpoint, trigger, "append", name, table.path,
-                        settings=CUSTOM_STATE)
-
-
-def waiting_deliveries(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """First deliveries that may still get a retry, read from the state of a stopped :func:`start_retry_pairs` query."""
-    state = spark.read.format("statestore").option("path", checkpoint).option("stateVarName", "firsts").load()
-    return state.select(F.col("user_map_key.id").alias("id"), "user_map_value.*").where("NOT retried").select(
-        "id", F.col("partition").alias("first_partition"), F.col("offset").alias("first_offset"), F.col("us").alias("first_us"),
-        *[F.lit(None).cast(kind).alias(name) for name, kind in (field.split() for field in PAIR_SCHEMA.split(", ")[4:])])
+    """Keep ``table`` up to date with the topic's retries and first deliveries."""
+    return start_stream(identified_deliveries(messages), table.fold, checkpoint, trigger, "append", name, table.path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postpulse.plans import stream_jobs
 from postpulse.schema import MESSAGE_SCHEMA
-from postpulse.streaming import folds
+from postpulse.streaming import copies, folds
 
 START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 ONE_FILE = {"maxFilesPerTrigger": "1"}
@@ -95,6 +95,17 @@ def test_retries_are_paired_with_first_deliveries(spark, scratch):
     assert len(rows) == len(expected) and {(r.first_offset, r.retry_offset): r.delay_us for r in rows} == expected
 
 
+def test_first_deliveries_are_released_once(spark, scratch):
+    table = copies.RetryTable(f"{scratch}/pairs", within_us=10)
+    for n, batch in enumerate([[("a", 1), ("b", 2), ("a", 11), ("a", 12)], [("b", 12), ("c", 13)], [("a", 22), ("d", 40)], [("d", 51)]]):
+        rows = spark.createDataFrame([(p, 0, t, t) for p, t in batch], "id string, first_partition int, first_offset long, first_us long")
+        table.fold(rows, n)
+        table.fold(rows, n)  # a batch that runs again changes nothing
+    got = sorted((r.id, r.first_us, r.retry_us or 0) for r in table.read(spark).collect())
+    assert got == [("a", 1, 11), ("a", 12, 22), ("b", 2, 12), ("c", 13, 0), ("d", 40, 0), ("d", 51, 0)]
+    assert [(r.id, r.first_us) for r in table.waiting.newest(spark).collect()] == [("d", 51)]
+
+
 def test_sessions_equal_a_recount(spark, scratch):
     messages = _messages(3)
     times = collections.defaultdict(list)
