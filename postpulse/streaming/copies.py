@@ -1,105 +1,77 @@
 """Streams that recognise producer retries: each post stored once, and retries paired with first deliveries.
 
-Unique posts are remembered in state maps that Spark keeps per bucket of posts; for pairs, each
-micro-batch is matched with a stored table of first deliveries.  The clock is the broker time.  No
-watermark is involved, so no message is ever dropped for being late.
+Each micro-batch is matched as a whole with a stored table of the posts that may still come
+again, which then replaces that table.  The clock that forgets old posts is the newest broker
+time.  No watermark is involved, so no message is ever dropped for being late.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from postpulse.functions.times import micros
 from postpulse.operators.enrich import enrich
 from postpulse.operators.parse import parse_posts
-from postpulse.schema import POST_FIELDS, POST_SCHEMA
+from postpulse.schema import POST_FIELDS
 from postpulse.sources.stores import BatchLog, BatchRows, EventTable, LatestState
-from postpulse.streaming.queries import CUSTOM_STATE, counted, start_stream
+from postpulse.streaming.queries import counted, start_stream
 
-BUCKETS = 256  # fixed by a query's first checkpoint; the most tasks that can share the state
 REMEMBER_US = 24 * 3600 * 1_000_000
 RETRY_US = 10 * 60 * 1_000_000
 
-# The helper process that Spark starts for custom state does not see every import path of the
-# driver, so the state classes below travel with the query instead of being imported there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+SEEN_SCHEMA = StructType([StructField("post", StringType()), StructField("last_us", LongType())])
 
 
-def bucket(key: Column, buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def identified_posts(messages: DataFrame) -> DataFrame:
+    """The posts of a topic with their broker time and ``post``, a hash of all four fields; NULL without id."""
+    content = F.sha2(F.to_json(F.struct(*POST_FIELDS), {"ignoreNullFields": "false"}).cast("binary"), 256)
+    return parse_posts(messages, keep=("timestamp",)).select(
+        F.when(F.col("id").isNotNull(), content).alias("post"), micros(F.col("timestamp")).alias("last_us"), *POST_FIELDS)
 
 
-class FirstCopies(StatefulProcessor):
+class FirstCopies:
     """Lets a post through if no copy of it is remembered; every copy renews the memory.
 
-    Posts are forgotten when the newest message is ``remember_us`` past their last copy.  The map is
-    searched for them once per such span, so a post stays for two spans at most.
+    Copies have the same id and equal community, text and time; posts without id all pass.  A post
+    is forgotten when the newest message is ``remember_us`` past its last copy.
     """
 
-    def __init__(self, remember_us: int = REMEMBER_US):
+    def __init__(self, path: str, remember_us: int = REMEMBER_US):
+        self.seen = LatestState(path, SEEN_SCHEMA)
         self.remember_us = remember_us
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getMapState("seen", "post string", "last_us long")
-        self.searched = handle.getValueState("searched", "clock_us long")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        newest = 0
-        for part in rows:
-            newest = max(newest, int(part.arrived_us.max()))
-            known = part.post.notna()
-            fresh = ~known
-            for post, copies in part[known].groupby("post", sort=False):
-                last = int(copies.arrived_us.max())
-                before = self.seen.getValue((post,)) if self.seen.containsKey((post,)) else None
-                if before is None:
-                    fresh[copies.index[0]] = True
-                if before is None or before[0] < last:
-                    self.seen.updateValue((post,), (last,))
-            if fresh.any():
-                yield part.loc[fresh, list(POST_FIELDS)]
-        self._forget(newest)
-
-    def _forget(self, newest: int) -> None:
-        searched = self.searched.get()
-        if searched is not None and newest - searched[0] < self.remember_us:
-            return
-        if searched is not None:
-            for post in [k for k, (last,) in self.seen.iterator() if last < newest - self.remember_us]:
-                self.seen.removeKey(post)
-        self.searched.update((newest,))
-
-    def close(self) -> None:
-        pass
-
-
-def unique_posts(messages: DataFrame, remember_us: int = REMEMBER_US, buckets: int = BUCKETS) -> DataFrame:
-    """The posts of a message stream, without copies that come within ``remember_us`` of the copy before.
-
-    Messages are copies if they have the same id and equal community, text and time; those
-    without id are all kept.
-    """
-    posts = parse_posts(messages, keep=("partition", "offset", "timestamp"))
-    content = F.when(F.col("id").isNotNull(), F.sha2(F.to_json(F.struct(*POST_FIELDS), {"ignoreNullFields": "false"}).cast("binary"), 256))
-    spread = F.coalesce("post", F.concat_ws("/", "partition", "offset"))
-    keyed = (posts.withColumn("post", content).withColumn("arrived_us", micros(F.col("timestamp")))
-             .select(bucket(spread, buckets).alias("bucket"), "post", "arrived_us", *POST_FIELDS))
-    return keyed.groupBy("bucket").transformWithStateInPandas(FirstCopies(remember_us), POST_SCHEMA, "Append", "None")
+    def pass_on(self, batch_df: DataFrame, batch_id: int, write: Callable[[DataFrame, int], None]) -> None:
+        """Give ``write`` the new posts of a batch of :func:`identified_posts`, then remember them."""
+        seen = self.seen.before(batch_df.sparkSession, batch_id)
+        batch_df.persist()
+        try:
+            known = batch_df.where(F.col("post").isNotNull())
+            fresh = known.select("post", *POST_FIELDS).distinct().join(seen, "post", "left_anti")
+            write(fresh.select(*POST_FIELDS).unionByName(batch_df.where(F.col("post").isNull()).select(*POST_FIELDS)), batch_id)
+            sent = seen.unionByName(known.select("post", "last_us"))
+            newest = sent.agg(F.max("last_us")).first()[0] or 0
+            self.seen.save(sent.where(F.col("last_us") >= newest - self.remember_us)
+                           .groupBy("post").agg(F.max("last_us").alias("last_us")), batch_id)
+        finally:
+            batch_df.unpersist()
 
 
 def start_unique_events(messages: DataFrame, table: EventTable, checkpoint: str, trigger: dict | None = None,
                         log: BatchLog | None = None, name: str = "unique_events") -> StreamingQuery:
     """Append every post of the topic to ``table`` once, however often producers sent it."""
-    return start_stream(enrich(unique_posts(messages)), counted(table.append, name, log), checkpoint, trigger, "append", name,
-                        table.path, log and f"{log.path}/{name}", settings=CUSTOM_STATE)
+    copies, append = FirstCopies(f"{table.path}/_seen"), counted(table.append, name, log)
+
+    def store(batch_df: DataFrame, batch_id: int) -> None:
+        copies.pass_on(batch_df, batch_id, lambda posts, number: append(enrich(posts), number))
+
+    return start_stream(identified_posts(messages), store, checkpoint, trigger, "append", name,
+                        table.path, log and f"{log.path}/{name}")
 
 
 FIRST_SCHEMA = "id string, first_partition int, first_offset long, first_us long"

@@ -42,9 +42,6 @@ def counted(write: Callable[[DataFrame, int], None], name: str,
 
 POLL_SECONDS = 0.1
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-# Custom state needs this store, whatever the session uses for other queries.
-CUSTOM_STATE = {"spark.sql.streaming.stateStore.providerClass":
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 _state_partitions: int | None = None
 
 
@@ -59,9 +56,8 @@ def set_state_partitions(partitions: int | None) -> None:
 
 
 def start_stream(frame: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-                 trigger: dict | None, output_mode: str, name: str | None, *stores: str | JdbcTarget | None,
-                 settings: dict[str, str] | None = None) -> StreamingQuery:
-    """Start ``frame`` into ``sink``, which fills ``stores``; ``settings`` hold for this query only."""
+                 trigger: dict | None, output_mode: str, name: str | None, *stores: str | JdbcTarget | None) -> StreamingQuery:
+    """Start ``frame`` into ``sink``, which fills ``stores``."""
     for store in filter(None, stores):
         if isinstance(store, JdbcTarget):
             store.claim(frame.sparkSession, checkpoint)
@@ -73,9 +69,7 @@ def start_stream(frame: DataFrame, sink: Callable[[DataFrame, int], None], check
         writer = writer.queryName(name)
     if trigger:
         writer = writer.trigger(**trigger)
-    own = dict(settings or {})
-    if _state_partitions is not None:
-        own[SHUFFLE_PARTITIONS] = str(_state_partitions)
+    own = {} if _state_partitions is None else {SHUFFLE_PARTITIONS: str(_state_partitions)}
     # A started query runs on a copy of the session's settings taken at start.
     spark = frame.sparkSession
     kept = {key: spark.conf.get(key) for key in own}

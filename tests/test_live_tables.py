@@ -95,6 +95,18 @@ def test_retries_are_paired_with_first_deliveries(spark, scratch):
     assert len(rows) == len(expected) and {(r.first_offset, r.retry_offset): r.delay_us for r in rows} == expected
 
 
+def test_posts_are_remembered_until_their_time_is_over(spark, scratch):
+    first, passed = copies.FirstCopies(f"{scratch}/seen", remember_us=100), {}
+    write = lambda posts, number: passed.update({number: sorted(r.id or "-" for r in posts.collect())})
+    for n, batch in enumerate([[("a", 1), ("a", 2), ("b", 3), (None, 4), (None, 4)], [("a", 90), ("c", 110)], [("b", 150), ("a", 220)], [("c", 300)]]):
+        rows = spark.createDataFrame([(p, t, p, None, "x", None) for p, t in batch],
+                                     "post string, last_us long, id string, subreddit string, text string, created_at string")
+        first.pass_on(rows, n, write)
+        first.pass_on(rows, n, write)  # a batch that runs again passes the same posts
+    assert passed == {0: ["-", "-", "a", "b"], 1: ["c"], 2: ["b"], 3: ["c"]}
+    assert sorted(tuple(r) for r in first.seen.newest(spark).collect()) == [("a", 220), ("c", 300)]
+
+
 def test_first_deliveries_are_released_once(spark, scratch):
     table = copies.RetryTable(f"{scratch}/pairs", within_us=10)
     for n, batch in enumerate([[("a", 1), ("b", 2), ("a", 11), ("a", 12)], [("b", 12), ("c", 13)], [("a", 22), ("d", 40)], [("d", 51)]]):
